@@ -180,3 +180,123 @@ def _one_hot_sql() -> str:
 
 
 BANK_ONE_HOT_SQL = _one_hot_sql()
+
+
+# ---------------------------------------------------------------------------
+# Classifiers on the encoded calls.
+
+from tablelearn.operators import classify
+from tablelearn.session import scratch_path
+
+
+def _examples(spark: SparkSession, base: str) -> DataFrame:
+    return bank_examples(spark, base).persist()
+
+
+def _scored(spark: SparkSession, base: str, algorithm: str) -> tuple[DataFrame, DataFrame]:
+    ex = _examples(spark, base)
+    model = classify.fit(algorithm, ex.where(F.col("part") == "train"))
+    scored = classify.score(model, ex.where(F.col("part") == "test"), ["example_id", "label"])
+    return ex, scored
+
+
+def _probability_rows(spark: SparkSession, base: str, algorithm: str, out: str | None) -> DataFrame:
+    out = out or scratch_path(spark, f"bank-{algorithm}")
+    ex, scored = _scored(spark, base, algorithm)
+    rows = scored.select("example_id", "label", F.col("score").alias("probability"), "prediction")
+    rows.write.mode("overwrite").parquet(f"{out}/predictions")
+    written = spark.read.parquet(f"{out}/predictions")
+    curves.error_rate(written).write.mode("overwrite").parquet(f"{out}/error_rate")
+    ex.unpersist()
+    return written
+
+
+def bank_logistic_elastic_net(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Elastic-net logistic regression (reg 0.3, mix 0.8, 10 iterations); test probabilities."""
+    return _probability_rows(spark, base, "logistic", out)
+
+
+def bank_decision_tree(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """One gini tree of depth 5; test probabilities and error rate."""
+    return _probability_rows(spark, base, "tree", out)
+
+
+def bank_random_forest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Three gini trees of depth 4 on bootstrap rows; test probabilities and error rate."""
+    return _probability_rows(spark, base, "forest", out)
+
+
+def bank_boosted_trees(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Ten boosting rounds of depth-5 trees, logistic loss; test probabilities and error rate."""
+    return _probability_rows(spark, base, "gbt", out)
+
+
+def bank_classifier_comparison(spark: SparkSession, base: str) -> DataFrame:
+    """Test error rate and area under ROC of the five classifiers on one shared split."""
+    ex = _examples(spark, base)
+    train, test = ex.where(F.col("part") == "train"), ex.where(F.col("part") == "test")
+    rows = []
+    for algorithm in classify.ALGORITHMS:
+        model = classify.fit(algorithm, train)
+        scored = classify.score(model, test, ["example_id", "label"]).persist()
+        stats = scored.agg(F.count(F.lit(1)).alias("n"), F.avg((F.col("prediction") != F.col("label")).cast("double")).alias("e")).first()
+        auc = curves.area_under_roc(scored, "score", "label").first()["area"]
+        rows.append((algorithm, int(stats["n"]), stats["e"], auc))
+        scored.unpersist()
+    ex.unpersist()
+    return spark.createDataFrame(rows, "algorithm string, test_rows bigint, error_rate double, area_under_roc double")
+
+
+def term_deposit_job(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Linear SVM end to end: quarantine, train, save and reload, test margins, AUC and error rate."""
+    out = out or scratch_path(spark, "term-deposit")
+    lines = read_table(spark, base, "bank_lines")
+    _, bad, _ = parse_bank_lines(lines)
+    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
+    ex = _examples(spark, base)
+    model = classify.fit("svm", ex.where(F.col("part") == "train"))
+    path = classify.save_model(model, f"{out}/model/svm")
+    reloaded = classify.load_model("svm", path)
+    scored = classify.score(reloaded, ex.where(F.col("part") == "test"), ["example_id", "label"])
+    scored.select("example_id", "label", "score").write.mode("overwrite").parquet(f"{out}/predictions")
+    written = spark.read.parquet(f"{out}/predictions")
+    auc = curves.area_under_roc(written, "score", "label").select(F.lit("area_under_roc").alias("metric"), F.col("area").alias("value"))
+    err = written.agg(F.avg((F.when(F.col("score") > 0, 1.0).otherwise(0.0) != F.col("label")).cast("double")).alias("value"))
+    auc.unionByName(err.select(F.lit("error_rate").alias("metric"), "value")).write.mode("overwrite").parquet(f"{out}/metrics")
+    ex.unpersist()
+    return written
+
+
+def train_and_save_models(spark: SparkSession, base: str, root: str, algorithms=("svm", "gbt", "forest", "tree")) -> dict[str, str]:
+    """Trains each model on the training examples and saves it to its own path under ``root``."""
+    ex = _examples(spark, base)
+    train = ex.where(F.col("part") == "train")
+    paths = {}
+    for algorithm in algorithms:
+        model = classify.fit(algorithm, train)
+        paths[algorithm] = classify.save_model(model, classify.model_path(root, algorithm))
+        classify.score(model, ex, ["example_id", "label"]).select(
+            F.lit(algorithm).alias("model"), "example_id", "label", F.col("score").alias("score_saved")
+        ).write.mode("overwrite").parquet(f"{root}/scores/{algorithm}")
+    ex.unpersist()
+    return paths
+
+
+def rescore_saved_models(spark: SparkSession, base: str, root: str, paths: dict[str, str]) -> DataFrame:
+    """A later job: reload each saved model and score every example next to the saved scores."""
+    ex = bank_examples(spark, base)
+    out = None
+    for algorithm, path in paths.items():
+        model = classify.load_model(algorithm, path)
+        fresh = classify.score(model, ex, ["example_id"]).select("example_id", F.col("score").alias("score_reloaded"))
+        saved = spark.read.parquet(f"{root}/scores/{algorithm}")
+        part = saved.join(fresh, "example_id").select("model", "example_id", "label", "score_saved", "score_reloaded")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def model_persist_rescore(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Save four trained models, reload them and compare the scores of every example."""
+    root = out or scratch_path(spark, "bank-models")
+    paths = train_and_save_models(spark, base, root)
+    return rescore_saved_models(spark, base, root, paths)
