@@ -22,6 +22,8 @@ from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark import StorageLevel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,6 +47,15 @@ def linear_margin(features: Column, weights: Sequence[float], intercept: float)
     return expr
 
 
+def double_array(values: Sequence[float]) -> Column:
+    """A literal ``array<double>`` built from one SQL expression.
+
+    One array literal keeps the plan (and its generated code) the same from
+    one iteration to the next: only the referenced constant changes.
+    """
+    return F.expr("array(" + ", ".join(f"CAST({float(v)!r} AS DOUBLE)" for v in values) + ")")
+
+
 def fit_logistic_gd(
     train: DataFrame,
     width: int,
@@ -55,17 +66,20 @@ def fit_logistic_gd(
     tol: float = 1e-3,
     intercept_init: float = 1.0,
 ) -> list[GDModel]:
-    """Fits one model per ``(step, reg)`` in ``grid`` over the same training rows."""
-    data = train.select(F.col(features).alias("x"), F.col(label).cast("double").alias("y")).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    """Fits one model per ``(step, reg)`` in ``grid`` over the same training rows.
+
+    Each iteration is one aggregation: per active setting, the vector sum of
+    ``(p - y) · [x, 1]`` (``Summarizer``), combined per task before the merge.
+    """
+    data = train.select(
+        F.concat(F.col(features), F.array(F.lit(1.0))).alias("x"), F.col(label).cast("double").alias("y")
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n = data.count()
         models = [GDModel(s, r, np.zeros(width), float(intercept_init)) for s, r in grid]
         if n == 0:
             return models
         done = [False] * len(models)
-        x = F.col("x")
         for t in range(1, iterations + 1):
             active = [i for i, d in enumerate(done) if not d]
             if not active:
@@ -73,19 +87,18 @@ def fit_logistic_gd(
             aggs = []
             for i in active:
                 m = models[i]
-                p = F.lit(1.0) / (F.lit(1.0) + F.exp(-linear_margin(x, m.weights, m.intercept)))
-                err = p - F.col("y")
-                aggs.extend(F.sum(err * x[j]).alias(f"g{i}_{j}") for j in range(width))
-                aggs.append(F.sum(err).alias(f"g{i}_b"))
+                w = double_array(list(m.weights) + [m.intercept])
+                margin = F.aggregate(F.zip_with("x", w, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
+                err = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)) - F.col("y")
+                aggs.append(Summarizer.sum(array_to_vector(F.transform("x", lambda v: v * err))).alias(f"g{i}"))
             row = data.agg(*aggs).first()
             for i in active:
                 m = models[i]
-                grad = np.array([row[f"g{i}_{j}"] for j in range(width)], dtype=float) / n
-                grad_b = row[f"g{i}_b"] / n
+                g = row[f"g{i}"].toArray() / n
                 eta = m.step / math.sqrt(t)
                 shrink = 1.0 - eta * m.reg
-                new_w = m.weights * shrink - eta * grad
-                new_b = m.intercept * shrink - eta * grad_b
+                new_w = m.weights * shrink - eta * g[:width]
+                new_b = m.intercept * shrink - eta * g[width]
                 diff = math.sqrt(float(np.sum((new_w - m.weights) ** 2)) + (new_b - m.intercept) ** 2)
                 norm = math.sqrt(float(np.sum(new_w**2)) + new_b**2)
                 m.weights, m.intercept, m.iterations = new_w, new_b, t

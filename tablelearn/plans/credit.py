@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.functions.keyed import keyed_part
-from tablelearn.operators import curves
+from tablelearn.operators import curves, genetic
 from tablelearn.operators.features import Layout, dense_features, distinct_examples, levels, one_hot_long
 from tablelearn.operators.logistic_gd import fit_logistic_gd, linear_margin, weights_table
 from tablelearn.functions.scoring import logistic_score
@@ -173,6 +173,35 @@ def credit_approval_job(spark: SparkSession, base: str, out: str | None = None)
     return written
 
 
+def credit_genetic_feature_search(
+    spark: SparkSession, base: str, seed: int = 0, generations: int = 100, population: int = 100, out: str | None = None
+) -> DataFrame:
+    """Genetic search over the category slots for the any-set rule that best predicts rejection.
+
+    Writes the full per-generation history (with crossover and mutation
+    counts) and every population under ``out``; returns the summary per
+    generation with the best mask so far as slot numbers.
+    """
+    out = out or scratch_path(spark, "credit-genetic")
+    slots = CREDIT_LAYOUT.category_slots
+    ex = credit_examples(spark, base)
+    bits = F.lit(0).cast("bigint")
+    for k, slot in enumerate(slots):
+        bits = bits + F.when(F.col("features")[slot] != 0, F.lit(1 << k)).otherwise(F.lit(0)).cast("bigint")
+    patterns = genetic.pattern_counts(ex, bits, F.col("label"))
+    result = genetic.genetic_select(patterns, len(slots), population=population, generations=generations, seed=seed)
+    result.populations.write.mode("overwrite").parquet(f"{out}/populations")
+    history = spark.read.parquet(f"{out}/populations")
+    full = genetic.search_history(history)
+    full.write.mode("overwrite").parquet(f"{out}/history")
+    lookup = F.array(*[F.lit(s) for s in slots])
+    summary = spark.read.parquet(f"{out}/history").select(
+        F.col("generation").cast("int"), "min_fitness", "max_fitness", "mean_fitness", "best_fitness",
+        F.array_sort(F.transform("best_mask", lambda k: F.element_at(lookup, k + 1))).alias("best_mask"),
+    )
+    return summary
+
+
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
 CREDIT_PARSE_CTES = r"""
 f AS (SELECT line_id, line, list_transform(string_split(line, ','), lambda x: trim(x)) AS v FROM credit_lines),
