@@ -46,12 +46,12 @@ def pearson_matrix(df: DataFrame, cols: Sequence[str], name: str = "r") -> DataF
     """``column_i, column_j, r`` for every pair i < j in column order; null for a constant column."""
     pairs = list(combinations(range(len(cols)), 2))
     aggs = [F.stddev_pop(F.col(c).cast("double")).alias(f"s{i}") for i, c in enumerate(cols)]
-    aggs += [F.corr(F.col(cols[i]).cast("double"), F.col(cols[j]).cast("double")).alias(f"c{i}_{j}") for i, j in pairs]
+    aggs += [F.covar_pop(F.col(cols[i]).cast("double"), F.col(cols[j]).cast("double")).alias(f"c{i}_{j}") for i, j in pairs]
     wide = df.agg(*aggs)
     rows = []
     for i, j in pairs:
-        constant = (F.col(f"s{i}") == 0) | (F.col(f"s{j}") == 0) | F.col(f"s{i}").isNull() | F.col(f"s{j}").isNull()
-        value = F.when(constant, F.lit(None).cast("double")).otherwise(F.col(f"c{i}_{j}"))
+        den = F.col(f"s{i}") * F.col(f"s{j}")
+        value = F.when(den > 0, F.try_divide(F.col(f"c{i}_{j}"), den)).otherwise(F.lit(None).cast("double"))
         rows.append(F.struct(F.lit(cols[i]).alias("column_i"), F.lit(cols[j]).alias("column_j"), value.alias(name)))
     return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
