@@ -4,7 +4,8 @@
 credit model is tuned over one, so the optimiser is written here as one
 distributed aggregation per iteration.  Several ``(step, reg)`` settings
 train together: each iteration computes every active setting's gradient in
-the same pass over the cached training rows.  Only the weight vectors
+the same pass over the cached training rows, as NumPy matrix products
+inside each task (``mapInPandas``), summed across tasks by Spark.  Only the weight vectors
 (model-sized) live on the Spark driver.
 
 Iteration ``t`` does, with ``eta = step / sqrt(t)``:
@@ -21,6 +22,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
@@ -47,13 +49,29 @@ def linear_margin(features: Column, weights: Sequence[float], intercept: float)
     return expr
 
 
-def double_array(values: Sequence[float]) -> Column:
-    """A literal ``array<double>`` built from one SQL expression.
+def _partial_gradients(weights: np.ndarray):
+    """Per-partition sums of ``(p - y) · [x, 1]`` for every weight row, with NumPy.
 
-    One array literal keeps the plan (and its generated code) the same from
-    one iteration to the next: only the referenced constant changes.
+    The rows of a partition are stacked into one matrix, so each task does
+    one matrix product per Arrow batch instead of per-row expression work.
     """
-    return F.expr("array(" + ", ".join(f"CAST({float(v)!r} AS DOUBLE)" for v in values) + ")")
+    k = weights.shape[0]
+
+    def run(batches):
+        acc = np.zeros_like(weights)
+        n = 0
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            X = np.stack(pdf["x"].to_numpy())
+            y = pdf["y"].to_numpy(dtype=float)
+            with np.errstate(over="ignore"):
+                P = 1.0 / (1.0 + np.exp(-(X @ weights.T)))
+            acc += (P - y[:, None]).T @ X
+            n += len(y)
+        yield pd.DataFrame({"g": np.arange(k, dtype=np.int32), "grad": [row.tolist() for row in acc], "n": np.full(k, n, dtype=np.int64)})
+
+    return run
 
 
 def fit_logistic_gd(
@@ -68,8 +86,10 @@ def fit_logistic_gd(
 ) -> list[GDModel]:
     """Fits one model per ``(step, reg)`` in ``grid`` over the same training rows.
 
-    Each iteration is one aggregation: per active setting, the vector sum of
-    ``(p - y) · [x, 1]`` (``Summarizer``), combined per task before the merge.
+    Each iteration is one distributed pass: every task computes the partial
+    gradients of all active settings on its rows, and the partials (one
+    vector per setting per task) are summed by a grouped ``Summarizer``
+    aggregation.
     """
     data = train.select(
         F.concat(F.col(features), F.array(F.lit(1.0))).alias("x"), F.col(label).cast("double").alias("y")
@@ -84,17 +104,13 @@ def fit_logistic_gd(
             active = [i for i, d in enumerate(done) if not d]
             if not active:
                 break
-            aggs = []
-            for i in active:
-                m = models[i]
-                w = double_array(list(m.weights) + [m.intercept])
-                margin = F.aggregate(F.zip_with("x", w, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
-                err = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)) - F.col("y")
-                aggs.append(Summarizer.sum(array_to_vector(F.transform("x", lambda v: v * err))).alias(f"g{i}"))
-            row = data.agg(*aggs).first()
-            for i in active:
+            W = np.array([np.append(models[i].weights, models[i].intercept) for i in active])
+            partials = data.mapInPandas(_partial_gradients(W), "g int, grad array<double>, n long")
+            sums = partials.groupBy("g").agg(Summarizer.sum(array_to_vector("grad")).alias("s")).collect()
+            grads = {r["g"]: r["s"].toArray() / n for r in sums}
+            for pos, i in enumerate(active):
                 m = models[i]
-                g = row[f"g{i}"].toArray() / n
+                g = grads[pos]
                 eta = m.step / math.sqrt(t)
                 shrink = 1.0 - eta * m.reg
                 new_w = m.weights * shrink - eta * g[:width]
