@@ -93,3 +93,20 @@ def load_model(algorithm: str, path: str) -> Model:
 
 def model_path(root: str, algorithm: str) -> str:
     return os.path.join(root, algorithm) if "://" not in root else f"{root.rstrip('/')}/{algorithm}"
+
+
+def classify_and_evaluate(examples: DataFrame, algorithm: str, key: str = "example_id", seed: str = "42", train_share: float = 0.8):
+    """Split by a keyed hash, fit one algorithm on train and evaluate it on test.
+
+    Returns ``(model, scored test rows, metrics row as a dict)`` with the
+    test error rate and area under ROC of the scores.
+    """
+    from tablelearn.functions.keyed import keyed_uniform
+    from tablelearn.operators import curves
+
+    parts = examples.withColumn("__u", keyed_uniform(key, seed))
+    model = fit(algorithm, parts.where(F.col("__u") < train_share))
+    scored = score(model, parts.where(F.col("__u") >= train_share), [key, "label"]).persist()
+    err = curves.error_rate(scored).first()["error_rate"]
+    auc = curves.area_under_roc(scored, "score", "label").first()["area"]
+    return model, scored, {"algorithm": algorithm, "test_rows": scored.count(), "error_rate": err, "area_under_roc": auc}

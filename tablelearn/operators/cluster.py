@@ -79,3 +79,23 @@ def power_iteration_clusters(edges: DataFrame, k: int = 2, max_iter: int = 5, we
 
 def to_array(col: str) -> F.Column:
     return vector_to_array(F.col(col))
+
+
+def cluster_cost(df: DataFrame, vec_col: str, centers) -> DataFrame:
+    """Sum over rows of the squared distance to the nearest centre (WSSSE), centres given as a list.
+
+    The centres travel as one array literal (model-sized), so any table can
+    be costed against a fitted model without a join.
+    """
+    lit = F.expr(
+        "array(" + ", ".join("array(" + ", ".join(f"CAST({float(x)!r} AS DOUBLE)" for x in c) + ")" for c in centers) + ")"
+    )
+    d = F.transform(
+        lit, lambda c: F.aggregate(F.zip_with(F.col(vec_col), c, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, v: s + v)
+    )
+    return df.agg(F.sum(F.array_min(d)).alias("cost"))
+
+
+def cluster_members(assignments: DataFrame, id_col: str = "id") -> DataFrame:
+    """``cluster, members, size`` per cluster, members sorted; each cluster gathers only its own ids."""
+    return assignments.groupBy("cluster").agg(F.sort_array(F.collect_list(id_col)).alias("members"), F.count(F.lit(1)).alias("size"))

@@ -149,6 +149,41 @@ def pagerank(
     return ranks
 
 
+def shortest_paths(g: Graph, source, weight: str, max_iter: int | None = None) -> DataFrame:
+    """Single-source shortest path costs over non-negative edge weights: ``id, distance``.
+
+    Frontier relaxation (Bellman-Ford): each round only vertices whose
+    distance dropped send ``distance + weight`` along their edges, and each
+    receiver keeps the minimum.  Parallel edges collapse to their cheapest
+    weight once.  Unreachable vertices keep infinity.  The vertex state is
+    checkpointed every round.
+    """
+    checkpoint_root(g.vertices.sparkSession)
+    inf = F.lit(float("inf"))
+    cheapest = g.edges.groupBy("src", "dst").agg(F.min(F.col(weight).cast("double")).alias("w")).checkpoint()
+    is_source = F.col("id") == F.lit(source)
+    state = g.vertices.select(
+        "id", F.when(is_source, F.lit(0.0)).otherwise(inf).alias("distance"), is_source.alias("changed")
+    ).checkpoint()
+    rounds = max_iter if max_iter is not None else max(1, state.count())
+    for _ in range(rounds):
+        frontier = state.where("changed").select(F.col("id").alias("src"), "distance")
+        if frontier.isEmpty():
+            break
+        offers = (
+            frontier.join(cheapest, "src")
+            .groupBy("dst")
+            .agg(F.min(F.col("distance") + F.col("w")).alias("offer"))
+            .withColumnRenamed("dst", "id")
+        )
+        joined = state.drop("changed").join(offers, "id", "left")
+        better = F.coalesce(F.col("offer") < F.col("distance"), F.lit(False))
+        state = joined.select(
+            "id", F.when(better, F.col("offer")).otherwise(F.col("distance")).alias("distance"), better.alias("changed")
+        ).checkpoint()
+    return state.select("id", "distance")
+
+
 def vertex_filter(g: Graph, cond: Column) -> DataFrame:
     return g.vertices.where(cond)
 

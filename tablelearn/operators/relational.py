@@ -1,0 +1,85 @@
+"""Small relational helpers that several jobs share.
+
+Most projections, filters, joins and limits are one DataFrame call and are
+used directly; the helpers here add a rule on top of that call (a keyed
+order, a set semantics, a typed projection).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablelearn.functions.keyed import keyed_uniform
+
+
+def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+    """CSV with a header line and inferred column types (one extra pass over the files)."""
+    return spark.read.option("header", "true").option("inferSchema", "true").option("sep", sep).csv(path)
+
+
+def drop_header_lines(lines: DataFrame, line_col: str, headers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(body, dropped)``: every line equal to one of the header texts is dropped, wherever it is."""
+    texts = headers.select(F.col(line_col)).distinct()
+    return lines.join(texts, line_col, "left_anti"), lines.join(texts, line_col, "left_semi")
+
+
+def project(df: DataFrame, schema: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """Select, rename and cast: ``{out_name: (source column, type)}``; bad values become null."""
+    return df.select(*[F.expr(f"try_cast(`{src}` AS {typ})").alias(name) for name, (src, typ) in schema.items()])
+
+
+def subtract_rows(left: DataFrame, right: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
+    """Drops every left row that appears in ``right`` (on ``on`` or all columns); other repeats stay."""
+    cols = list(on or left.columns)
+    return left.join(right.select(*cols).distinct(), cols, "left_anti")
+
+
+def sample_fraction(df: DataFrame, key: str, fraction: float, seed: str) -> DataFrame:
+    """Bernoulli sample decided by a hash of the key: the same rows on any partitioning."""
+    return df.where(keyed_uniform(key, seed) < F.lit(fraction))
+
+
+def sample_n(df: DataFrame, key: str, n: int, seed: str, tie_break: Sequence[str] = ()) -> DataFrame:
+    """Exactly ``n`` rows (all if fewer) in the order of the keyed uniform value."""
+    u = keyed_uniform(key, seed)
+    return df.withColumn("u", u).orderBy("u", key, *tie_break).limit(n)
+
+
+def head_rows(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
+    """First ``n`` rows in a given order (an unordered head is not reproducible)."""
+    return df.orderBy(*order).limit(n)
+
+
+def flag_totals(df: DataFrame, flags: Sequence[str], name: str = "flag", count: str = "rows") -> DataFrame:
+    """Rows with each flag non-zero, one output row per flag, from a single aggregation."""
+    wide = df.agg(*[F.count_if(F.col(c) != 0).alias(c) for c in flags])
+    rows = [F.struct(F.lit(c).alias(name), F.col(c).cast("bigint").alias(count)) for c in flags]
+    return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+
+def flag_overlap(df: DataFrame, a: str, b: str, name: str = "rows") -> DataFrame:
+    """Rows with both flags non-zero."""
+    return df.agg(F.count_if((F.col(a) != 0) & (F.col(b) != 0)).alias(name))
+
+
+def table_shape(df: DataFrame, vec: str | None = None) -> DataFrame:
+    """Row count, and the largest vector width when a vector column is named."""
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    if vec:
+        aggs.append(F.max(F.size(vec)).alias("width"))
+    return df.agg(*aggs)
+
+
+def global_agg(df: DataFrame, col: str) -> DataFrame:
+    """Ungrouped maximum, mean, 64-bit sum and count of a column."""
+    return df.agg(
+        F.max(col).alias("max"), F.avg(col).alias("mean"), F.sum(F.col(col).cast("bigint")).alias("sum"), F.count(col).alias("n")
+    )
+
+
+def sum_by(df: DataFrame, key: str, col: str, name: str = "total") -> DataFrame:
+    """Grouped 64-bit sum (partial per task, then final)."""
+    return df.groupBy(key).agg(F.sum(F.col(col).cast("bigint")).alias(name))

@@ -249,6 +249,18 @@ def flight_hub_report(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def flight_shortest_paths(spark: SparkSession, base: str, origin: int = HUB_ID) -> DataFrame:
+    """Cheapest travel cost from ``origin`` to every airport, edge cost ``50 + dist / 20``.
+
+    The search the shortest-path seed values prepare: infinity for airports
+    that cannot be reached.
+    """
+    g = route_graph(spark, base)
+    costed = G.Graph(g.vertices, G.map_edges(g.edges, "cost", F.lit(50.0) + F.col("dist").cast("double") / F.lit(20.0)))
+    dist = G.shortest_paths(costed, origin, "cost")
+    return dist.join(_airports(g), dist["id"] == F.col("airport_id")).select("airport_id", "code", "distance")
+
+
 def flight_sample_fraction(spark: SparkSession, base: str, fraction: float = 5e-5, seed: str = "0") -> DataFrame:
     """Rows whose keyed uniform value is below ``fraction``; all deliveries of a record together."""
     feed = read_table(spark, base, "flight_records")

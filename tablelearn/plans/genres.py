@@ -136,13 +136,6 @@ def genre_power_iteration_clusters(spark: SparkSession, base: str) -> DataFrame:
     return out.select(F.col("id").alias("i"), "genre", "cluster", "cluster_size")
 
 
-def cluster_members(assignments: DataFrame, id_col: str = "i") -> DataFrame:
-    """``cluster, members (sorted ids), size`` per cluster; order by size for smallest first."""
-    return assignments.groupBy("cluster").agg(
-        F.sort_array(F.collect_list(id_col)).alias("members"), F.count(F.lit(1)).alias("size")
-    )
-
-
 def genre_similarity_job(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Pairs with exact, sampled and angular values; writes totals, overlap, error and clusters."""
     out = out or scratch_path(spark, "genre-similarity")
@@ -152,16 +145,18 @@ def genre_similarity_job(spark: SparkSession, base: str, out: str | None = None)
     approx = approx_pairs(spark, base).persist()
     similarity.similarity_error(exact, approx).write.mode("overwrite").parquet(f"{out}/similarity_error")
     pic = genre_power_iteration_clusters(spark, base)
-    cluster_members(pic).write.mode("overwrite").parquet(f"{out}/power_iteration_clusters")
+    cluster.cluster_members(pic, "i").write.mode("overwrite").parquet(f"{out}/power_iteration_clusters")
     rows = genre_rows(spark, base).persist()
     km, km_model = cluster.kmeans(rows, "i", "values", k=2, max_iter=20)
     km.write.mode("overwrite").parquet(f"{out}/kmeans")
+    cluster.cluster_cost(rows, "values", km_model.clusterCenters()).write.mode("overwrite").parquet(f"{out}/kmeans_cost")
     pc = cluster.pca_components(rows, "values", 10)
     pkm, _ = cluster.kmeans(cluster.project(rows, "values", pc), "i", "projected", k=2, max_iter=20)
     pkm.write.mode("overwrite").parquet(f"{out}/pca_kmeans")
     bkm, bkm_model = cluster.bisecting_kmeans(rows, "i", "values", k=6)
     bkm.write.mode("overwrite").parquet(f"{out}/bisecting_kmeans")
     cluster.centres_table(spark, bkm_model).write.mode("overwrite").parquet(f"{out}/bisecting_centres")
+    cluster.cluster_cost(rows, "values", bkm_model.clusterCenters()).write.mode("overwrite").parquet(f"{out}/bisecting_cost")
     pairs = exact.join(approx, ["i", "j"], "left").select(
         "i", "j", F.col("similarity").alias("exact"), "approx", similarity.angular(F.col("similarity")).alias("angular")
     )

@@ -195,3 +195,27 @@ def test_gram_matrix_matches_numpy(spark):
     got = {(r["i"], r["j"]): r["value"] for r in linalg.gram_matrix(df, ["a", "b", "c", "d"], upper=False).collect()}
     G = X.T @ X
     assert all(got[(i, j)] == A(G[i, j]) for i in range(4) for j in range(4))
+
+
+def test_shortest_paths_match_dijkstra(spark):
+    import heapq
+
+    import numpy as np
+
+    rng = np.random.default_rng(8)
+    edges = [(int(a), int(b), float(w)) for a, b, w in zip(rng.integers(0, 30, 120), rng.integers(0, 30, 120), rng.uniform(1, 9, 120))]
+    verts = spark.createDataFrame([(i, str(i)) for i in range(32)], "id int, label string")
+    g = graph.Graph(verts, spark.createDataFrame(edges, "src int, dst int, w double"))
+    got = {r["id"]: r["distance"] for r in graph.shortest_paths(g, 0, "w").collect()}
+    best = {0: 0.0}
+    heap = [(0.0, 0)]
+    while heap:
+        d, v = heapq.heappop(heap)
+        if d > best.get(v, float("inf")):
+            continue
+        for a, b, w in edges:
+            if a == v and d + w < best.get(b, float("inf")):
+                best[b] = d + w
+                heapq.heappush(heap, (d + w, b))
+    for v in range(32):
+        assert got[v] == A(best.get(v, float("inf")))
