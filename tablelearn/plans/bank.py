@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.functions.keyed import keyed_part
-from tablelearn.operators import curves
+from tablelearn.operators import classify, curves
 from tablelearn.operators.features import Layout, dense_features, distinct_examples, levels, one_hot_long
+from tablelearn.session import scratch_path
 from tablelearn.sources.delimited import Field, parse_lines
 from tablelearn.tables import read_table
 
@@ -182,12 +183,8 @@ def _one_hot_sql() -> str:
 BANK_ONE_HOT_SQL = _one_hot_sql()
 
 
-# ---------------------------------------------------------------------------
 # Classifiers on the encoded calls.
 
-from tablelearn.operators import classify
-from tablelearn.session import scratch_path
-
 
 def _examples(spark: SparkSession, base: str) -> DataFrame:
     return bank_examples(spark, base).persist()
