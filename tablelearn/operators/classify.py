@@ -110,3 +110,20 @@ def classify_and_evaluate(examples: DataFrame, algorithm: str, key: str = "examp
     err = curves.error_rate(scored).first()["error_rate"]
     auc = curves.area_under_roc(scored, "score", "label").first()["area"]
     return model, scored, {"algorithm": algorithm, "test_rows": scored.count(), "error_rate": err, "area_under_roc": auc}
+
+
+def model_summary(model, names) -> list[tuple]:
+    """Training summary rows ``(kind, idx, name, value)`` of a linear model.
+
+    Coefficients (one per feature name), the intercept, the iteration
+    count and the objective history, for logistic and linear regression.
+    """
+    summary = model.summary
+    rows = [("coefficient", i, n, float(c)) for i, (n, c) in enumerate(zip(names, model.coefficients.toArray()))]
+    rows.append(("intercept", 0, None, float(model.intercept)))
+    rows.append(("iterations", 0, None, float(summary.totalIterations)))
+    rows += [("objective", i, None, float(v)) for i, v in enumerate(summary.objectiveHistory)]
+    return rows
+
+
+SUMMARY_SCHEMA = "kind string, idx int, name string, value double"

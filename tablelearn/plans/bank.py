@@ -61,27 +61,36 @@ def parse_bank_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]
     return typed, bad, headers.select("line_id", "file_name", "line_no")
 
 
-def bank_lines_parse(spark: SparkSession, base: str) -> DataFrame:
-    """Typed bank calls with label 1.0 for ``no``."""
+def _typed(spark: SparkSession, base: str) -> DataFrame:
     typed, _, _ = parse_bank_lines(read_table(spark, base, "bank_lines"))
     return typed
 
 
+def bank_lines_parse(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Writes typed calls (label 1.0 for ``no``), quarantined lines and dropped headers under ``out``."""
+    out = out or scratch_path(spark, "bank-parse")
+    typed, bad, headers = parse_bank_lines(read_table(spark, base, "bank_lines"))
+    headers.write.mode("overwrite").parquet(f"{out}/headers")
+    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
+    typed.write.mode("overwrite").parquet(f"{out}/typed")
+    return spark.read.parquet(f"{out}/typed")
+
+
 def bank_one_hot(spark: SparkSession, base: str) -> DataFrame:
     """Long-form 64-slot encoding: one row per valid line and non-zero slot."""
-    return one_hot_long(bank_lines_parse(spark, base), BANK_LAYOUT, ["line_id", "label"])
+    return one_hot_long(_typed(spark, base), BANK_LAYOUT, ["line_id", "label"])
 
 
 def bank_examples(spark: SparkSession, base: str) -> DataFrame:
     """Distinct examples with a keyed train/test split: ``example_id, label, features, lines, part``."""
-    typed = bank_lines_parse(spark, base).withColumn("features", dense_features(BANK_LAYOUT))
+    typed = _typed(spark, base).withColumn("features", dense_features(BANK_LAYOUT))
     ex = distinct_examples(typed, "line_id", "label", "features").withColumnRenamed("line_id", "example_id")
     return ex.withColumn("part", keyed_part("example_id", SPLIT_SEED, [0.8, 0.2], ["train", "test"]))
 
 
 def duration_scores(spark: SparkSession, base: str) -> DataFrame:
     """Every valid call scored by duration, label 1 when the customer subscribed."""
-    typed = bank_lines_parse(spark, base)
+    typed = _typed(spark, base)
     return typed.select(F.col("duration").alias("score"), F.when(F.col("y") == "yes", 1).otherwise(0).alias("label"))
 
 

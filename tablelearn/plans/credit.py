@@ -60,21 +60,29 @@ def parse_credit_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return typed, bad
 
 
-def credit_lines_parse(spark: SparkSession, base: str) -> DataFrame:
-    """Typed credit applications; malformed lines go to a quarantine table."""
+def _typed(spark: SparkSession, base: str) -> DataFrame:
     typed, _ = parse_credit_lines(read_table(spark, base, "credit_lines"))
     return typed
 
 
+def credit_lines_parse(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Writes the typed applications and the quarantined lines under ``out``; returns the typed table."""
+    out = out or scratch_path(spark, "credit-parse")
+    typed, bad = parse_credit_lines(read_table(spark, base, "credit_lines"))
+    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
+    typed.write.mode("overwrite").parquet(f"{out}/typed")
+    return spark.read.parquet(f"{out}/typed")
+
+
 def credit_one_hot(spark: SparkSession, base: str) -> DataFrame:
     """Long-form encoding: one row per valid line and non-zero slot."""
-    typed = credit_lines_parse(spark, base)
+    typed = _typed(spark, base)
     return one_hot_long(typed, CREDIT_LAYOUT, ["line_id", "label"])
 
 
 def credit_examples(spark: SparkSession, base: str) -> DataFrame:
     """Distinct encoded examples: ``example_id, label, features array<double>, lines``."""
-    typed = credit_lines_parse(spark, base).withColumn("features", dense_features(CREDIT_LAYOUT))
+    typed = _typed(spark, base).withColumn("features", dense_features(CREDIT_LAYOUT))
     ex = distinct_examples(typed, "line_id", "label", "features")
     return ex.withColumnRenamed("line_id", "example_id")
 
@@ -92,7 +100,7 @@ def credit_keyed_split(spark: SparkSession, base: str) -> DataFrame:
 
 def credit_baseline_log_loss(spark: SparkSession, base: str) -> DataFrame:
     """Log loss of always predicting the mean rejection rate."""
-    return curves.baseline_log_loss(credit_lines_parse(spark, base), "label")
+    return curves.baseline_log_loss(_typed(spark, base), "label")
 
 
 def split_examples(examples: DataFrame) -> DataFrame:

@@ -107,9 +107,19 @@ def genre_pca(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     return proj.select("i", F.posexplode("projected").alias("c", "value")).select("i", F.col("c").cast("int"), "value")
 
 
-def genre_kmeans(spark: SparkSession, base: str) -> DataFrame:
-    assigned, _ = cluster.kmeans(genre_rows(spark, base), "i", "values", k=2, max_iter=20)
-    return assigned
+def _write_clusters(spark: SparkSession, out: str | None, label: str, assigned: DataFrame, model, rows: DataFrame, vec: str) -> DataFrame:
+    """Writes assignments, centres and the within-cluster sum of squares; returns the assignments."""
+    out = out or scratch_path(spark, label)
+    assigned.write.mode("overwrite").parquet(f"{out}/assignments")
+    cluster.centres_table(spark, model).write.mode("overwrite").parquet(f"{out}/centres")
+    cluster.cluster_cost(rows, vec, model.clusterCenters()).write.mode("overwrite").parquet(f"{out}/cost")
+    return spark.read.parquet(f"{out}/assignments")
+
+
+def genre_kmeans(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    rows = genre_rows(spark, base).persist()
+    assigned, model = cluster.kmeans(rows, "i", "values", k=2, max_iter=20)
+    return _write_clusters(spark, out, "genre-kmeans", assigned, model, rows, "values")
 
 
 def _projected_rows(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
@@ -118,17 +128,19 @@ def _projected_rows(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     return cluster.project(rows, "values", pc)
 
 
-def genre_pca_kmeans(spark: SparkSession, base: str) -> DataFrame:
-    assigned, _ = cluster.kmeans(_projected_rows(spark, base), "i", "projected", k=2, max_iter=20)
-    return assigned
+def genre_pca_kmeans(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    rows = _projected_rows(spark, base)
+    assigned, model = cluster.kmeans(rows, "i", "projected", k=2, max_iter=20)
+    return _write_clusters(spark, out, "genre-pca-kmeans", assigned, model, rows, "projected")
 
 
-def genre_bisecting_kmeans(spark: SparkSession, base: str) -> DataFrame:
-    assigned, _ = cluster.bisecting_kmeans(genre_rows(spark, base), "i", "values", k=6)
-    return assigned
+def genre_bisecting_kmeans(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    rows = genre_rows(spark, base).persist()
+    assigned, model = cluster.bisecting_kmeans(rows, "i", "values", k=6)
+    return _write_clusters(spark, out, "genre-bisecting", assigned, model, rows, "values")
 
 
-def genre_power_iteration_clusters(spark: SparkSession, base: str) -> DataFrame:
+def _pic(spark: SparkSession, base: str) -> DataFrame:
     approx = approx_pairs(spark, base).select(F.col("i").alias("src"), F.col("j").alias("dst"), F.col("approx").alias("weight"))
     assigned = cluster.power_iteration_clusters(approx, k=2, max_iter=5)
     sizes = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
@@ -136,6 +148,15 @@ def genre_power_iteration_clusters(spark: SparkSession, base: str) -> DataFrame:
     return out.select(F.col("id").alias("i"), "genre", "cluster", "cluster_size")
 
 
+def genre_power_iteration_clusters(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Two-way power iteration clustering; writes each cluster's sorted members and size."""
+    out = out or scratch_path(spark, "genre-pic")
+    _pic(spark, base).write.mode("overwrite").parquet(f"{out}/assignments")
+    assigned = spark.read.parquet(f"{out}/assignments")
+    cluster.cluster_members(assigned, "i").orderBy("size", "cluster").write.mode("overwrite").parquet(f"{out}/members")
+    return assigned
+
+
 def genre_similarity_job(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Pairs with exact, sampled and angular values; writes totals, overlap, error and clusters."""
     out = out or scratch_path(spark, "genre-similarity")
@@ -144,7 +165,7 @@ def genre_similarity_job(spark: SparkSession, base: str, out: str | None = None)
     exact = exact_pairs(spark, base).persist()
     approx = approx_pairs(spark, base).persist()
     similarity.similarity_error(exact, approx).write.mode("overwrite").parquet(f"{out}/similarity_error")
-    pic = genre_power_iteration_clusters(spark, base)
+    pic = _pic(spark, base)
     cluster.cluster_members(pic, "i").write.mode("overwrite").parquet(f"{out}/power_iteration_clusters")
     rows = genre_rows(spark, base).persist()
     km, km_model = cluster.kmeans(rows, "i", "values", k=2, max_iter=20)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.functions.keyed import keyed_part
 from tablelearn.functions.scoring import binary_label
-from tablelearn.operators import curves
+from tablelearn.operators import classify, curves
 from tablelearn.operators.running import with_ordinal
 from tablelearn.session import scratch_path
 from tablelearn.tables import read_table
@@ -60,12 +60,7 @@ def _fit(spark: SparkSession, base: str):
 
 
 def _summary_rows(model) -> list[tuple]:
-    s = model.summary
-    rows = [("coefficient", i, n, float(c)) for i, (n, c) in enumerate(zip(FEATURES, model.coefficients.toArray()))]
-    rows.append(("intercept", 0, None, float(model.intercept)))
-    rows.append(("iterations", 0, None, float(s.totalIterations)))
-    rows += [("objective", i, None, float(v)) for i, v in enumerate(s.objectiveHistory)]
-    return rows
+    return classify.model_summary(model, FEATURES)
 
 
 def market_model_summary(spark: SparkSession, base: str) -> DataFrame:

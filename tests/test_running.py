@@ -32,3 +32,13 @@ def test_ordinal_with_ties_broken(spark):
 def test_empty_input(spark):
     df = spark.createDataFrame([], "k long, v long")
     assert running_totals(df, ["k"], ["v"], buckets=4).count() == 0
+
+
+def test_feature_series_buckets(spark):
+    from tablelearn.operators.running import feature_series
+
+    df = spark.createDataFrame([(k, float(k)) for k in range(10)], "k long, v double")
+    full = [(r["ordinal"], r["value"]) for r in feature_series(df, "v", ["k"]).orderBy("ordinal").collect()]
+    assert full == [(k, float(k)) for k in range(10)]
+    short = [(r["ordinal"], r["value"]) for r in feature_series(df, "v", ["k"], max_points=5).orderBy("ordinal").collect()]
+    assert short == [(b, 2 * b + 0.5) for b in range(5)]
