@@ -71,7 +71,9 @@ def merge_latest(
     tagged = with_bucket(batch, key, buckets)
     existing = _read(spark, path)
     if existing is None:
-        merged = _latest_in_buckets(tagged, key, version, cols).checkpoint()
+        merged = _latest_in_buckets(tagged, key, version, cols)
+        if changes:
+            merged = merged.checkpoint()
         old = None
     else:
         touched = [r[BUCKET] for r in tagged.select(BUCKET).distinct().collect()]
