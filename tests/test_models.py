@@ -121,3 +121,9 @@ def test_genetic_search_finds_planted_rule(spark):
     mask[hist[-1]["best_mask"]] = True
     assert genetic.f1_scores(patterns, [mask])[0] == pytest.approx(best[-1])
     assert hist[1]["crossovers"] > 0 and hist[1]["mutations"] > 0
+
+
+def test_classify_and_evaluate(spark, planted):
+    model, scored, metrics = classify.classify_and_evaluate(planted.drop("part"), "tree")
+    assert metrics["test_rows"] == scored.count() > 0
+    assert metrics["area_under_roc"] > 0.8
