@@ -97,5 +97,9 @@ def cluster_cost(df: DataFrame, vec_col: str, centers) -> DataFrame:
 
 
 def cluster_members(assignments: DataFrame, id_col: str = "id") -> DataFrame:
-    """``cluster, members, size`` per cluster, members sorted; each cluster gathers only its own ids."""
+    """``cluster, members, size`` per cluster, members sorted.
+
+    Each cluster gathers its own ids into one list, so use it for clusterings
+    of a bounded set of items (the genre columns here), not of table rows.
+    """
     return assignments.groupBy("cluster").agg(F.sort_array(F.collect_list(id_col)).alias("members"), F.count(F.lit(1)).alias("size"))

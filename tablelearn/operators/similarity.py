@@ -93,8 +93,8 @@ def similarity_error(exact: DataFrame, approx: DataFrame) -> DataFrame:
     )
 
 
-def angular(u: Column, mode: str = "reference") -> Column:
-    """``2·acos(1 - u)/π`` (``reference``: grows with similarity) or ``2·acos(u)/π`` (``distance``)."""
+def angular(u: Column, mode: str = "similarity") -> Column:
+    """``2·acos(1 - u)/π`` (``similarity``: grows with similarity) or ``2·acos(u)/π`` (``distance``)."""
     c = F.least(F.greatest(u, F.lit(0.0)), F.lit(1.0))
-    inner = F.lit(1.0) - c if mode == "reference" else c
+    inner = F.lit(1.0) - c if mode == "similarity" else c
     return F.lit(2.0) * F.acos(inner) / F.lit(math.pi)

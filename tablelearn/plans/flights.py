@@ -2,7 +2,7 @@
 
 The feed (``flight_records``) has one row per delivery of a flight record,
 with repeated deliveries and later corrections.  The route graph keeps the
-reference semantics: an edge is a distinct ``(origin, destination,
+classic flight-graph semantics: an edge is a distinct ``(origin, destination,
 distance, arrival delay)`` tuple of rows that carry all four, so flights
 equal in those merge and different delays on one route stay parallel edges.
 Vertices are every airport seen at either end.

@@ -29,7 +29,7 @@ def test_classifiers_beat_base_rate(spark, planted, algorithm):
     assert curves.area_under_roc(scored).first()["area"] > 0.8
     if algorithm == "logistic":
         # Strong elastic-net shrinkage (reg 0.3) keeps probabilities near the
-        # base rate, so this model is judged by ranking and its kept feature.
+        # base rate, so this model is assessed by ranking and its kept feature.
         assert model.coefficients[0] > 0 and model.coefficients[1] == 0
         return
     err = curves.error_rate(scored).first()["error_rate"]
