@@ -157,6 +157,27 @@ def genre_power_iteration_clusters(spark: SparkSession, base: str, out: str | No
     return assigned
 
 
+def genre_cluster_members(spark: SparkSession, base: str) -> DataFrame:
+    """Sorted genre indices and size of every cluster, for each clustering method.
+
+    Methods: power iteration on the sampled similarity graph, k-means and
+    PCA plus k-means with two clusters, and bisecting k-means with up to six.
+    """
+    rows = genre_rows(spark, base).persist()
+    km, _ = cluster.kmeans(rows, "i", "values", k=2, max_iter=20)
+    pc = cluster.pca_components(rows, "values", 10)
+    pkm, _ = cluster.kmeans(cluster.project(rows, "values", pc), "i", "projected", k=2, max_iter=20)
+    bkm, _ = cluster.bisecting_kmeans(rows, "i", "values", k=6)
+    parts = [("power_iteration", _pic(spark, base)), ("kmeans", km), ("pca_kmeans", pkm), ("bisecting_kmeans", bkm)]
+    out = None
+    for method, assigned in parts:
+        members = cluster.cluster_members(assigned.select("i", "cluster"), "i").select(
+            F.lit(method).alias("method"), "cluster", "members", "size"
+        )
+        out = members if out is None else out.unionByName(members)
+    return out
+
+
 def genre_similarity_job(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Pairs with exact, sampled and angular values; writes totals, overlap, error and clusters."""
     out = out or scratch_path(spark, "genre-similarity")

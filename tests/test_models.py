@@ -127,3 +127,18 @@ def test_classify_and_evaluate(spark, planted):
     model, scored, metrics = classify.classify_and_evaluate(planted.drop("part"), "tree")
     assert metrics["test_rows"] == scored.count() > 0
     assert metrics["area_under_roc"] > 0.8
+
+
+def test_genre_cluster_members_cover_every_genre_row(spark):
+    import os
+
+    from tablelearn.plans import genres
+    from tests.conftest import data_root
+
+    base = os.path.join(data_root(), "sf0.001")
+    got = genres.genre_cluster_members(spark, base).collect()
+    rows = {r["i"] for r in genres.genre_rows(spark, base).collect()}
+    for method in ("kmeans", "pca_kmeans", "bisecting_kmeans"):
+        members = [m for r in got if r["method"] == method for m in r["members"]]
+        assert sorted(members) == sorted(rows)
+        assert all(r["size"] == len(r["members"]) for r in got if r["method"] == method)
