@@ -142,3 +142,32 @@ def test_genre_cluster_members_cover_every_genre_row(spark):
         members = [m for r in got if r["method"] == method for m in r["members"]]
         assert sorted(members) == sorted(rows)
         assert all(r["size"] == len(r["members"]) for r in got if r["method"] == method)
+
+
+def test_holdout_search_marks_lowest_validation_loss(spark):
+    import os
+
+    from tablelearn.plans import credit
+    from tests.conftest import data_root
+
+    rows = credit.credit_holdout_search(spark, os.path.join(data_root(), "sf0.001")).collect()
+    assert len(rows) == 4 and sum(r["best"] for r in rows) == 1
+    best = [r for r in rows if r["best"]][0]
+    assert best["validation_log_loss"] == min(r["validation_log_loss"] for r in rows)
+    assert best["test_log_loss"] is not None and all(r["test_log_loss"] is None for r in rows if not r["best"])
+
+
+def test_market_probabilities_follow_linear_score(spark):
+    import os
+
+    from tablelearn.plans import market
+    from tests.conftest import data_root
+
+    ex, model = market._fit(spark, os.path.join(data_root(), "sf0.01"))
+    scored = model.transform(ex).select("rawPrediction", "probability").collect()
+    pairs = sorted((float(r["rawPrediction"][1]), float(r["probability"][1])) for r in scored)
+    assert all(p2 >= p1 for (_, p1), (_, p2) in zip(pairs, pairs[1:]))
+    summary = market.market_model_summary(spark, os.path.join(data_root(), "sf0.01")).collect()
+    objective = [r["value"] for r in sorted(summary, key=lambda r: r["idx"]) if r["kind"] == "objective"]
+    iterations = [r["value"] for r in summary if r["kind"] == "iterations"][0]
+    assert len(objective) <= iterations + 1 and objective[-1] <= objective[0]
