@@ -171,3 +171,21 @@ def test_market_probabilities_follow_linear_score(spark):
     objective = [r["value"] for r in sorted(summary, key=lambda r: r["idx"]) if r["kind"] == "objective"]
     iterations = [r["value"] for r in summary if r["kind"] == "iterations"][0]
     assert len(objective) <= iterations + 1 and objective[-1] <= objective[0]
+
+
+def test_fuel_economy_job_uses_best_setting(spark):
+    import os
+    import tempfile
+
+    from tablelearn.plans import autos
+    from tests.conftest import data_root
+
+    out = tempfile.mkdtemp(prefix="fuel-") + "/run"
+    base = os.path.join(data_root(), "sf0.001")
+    preds = autos.fuel_economy_cv_job(spark, base, out=out)
+    table = spark.read.parquet(f"{out}/cross_validation").collect()
+    assert len(table) == 24 and sum(r["best"] for r in table) == 1
+    best = [r for r in table if r["best"]][0]
+    assert best["rmse"] == min(r["rmse"] for r in table)
+    test_rows = autos._train_test(spark, base).where("part = 'test'").count()
+    assert preds.count() == test_rows
