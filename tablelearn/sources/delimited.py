@@ -80,7 +80,7 @@ def parse_lines(
         (f"expected {n_fields} fields", F.size(arr) != F.lit(n_fields)),
     ]
     for f in fields:
-        value = F.col(arr)[f.position]
+        value = F.get(F.col(arr), f.position)
         if f.kind == "decimal":
             checks.append((f"{f.name} is not a decimal number", ~value.rlike(DECIMAL_PATTERN)))
         elif f.kind == "integer":
@@ -96,7 +96,7 @@ def parse_lines(
     )
     out = []
     for f in fields:
-        value = F.col(arr)[f.position]
+        value = F.get(F.col(arr), f.position)
         if f.kind in ("decimal", "integer"):
             value = value.cast("double")
         out.append(value.alias(f.name))

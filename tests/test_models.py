@@ -189,3 +189,23 @@ def test_fuel_economy_job_uses_best_setting(spark):
     assert best["rmse"] == min(r["rmse"] for r in table)
     test_rows = autos._train_test(spark, base).where("part = 'test'").count()
     assert preds.count() == test_rows
+
+
+def test_term_deposit_job_writes_model_and_metrics(spark):
+    import os
+    import tempfile
+
+    from tablelearn.operators import classify as C
+    from tablelearn.plans import bank
+    from tests.conftest import data_root
+
+    out = tempfile.mkdtemp(prefix="deposit-") + "/run"
+    base = os.path.join(data_root(), "sf0.001")
+    preds = bank.term_deposit_job(spark, base, out=out)
+    metrics = {r["metric"]: r["value"] for r in spark.read.parquet(f"{out}/metrics").collect()}
+    assert set(metrics) == {"area_under_roc", "error_rate"}
+    reloaded = C.load_model("svm", f"{out}/model/svm")
+    ex = bank.bank_examples(spark, base).where("part = 'test'")
+    again = C.score(reloaded, ex, ["example_id"]).withColumnRenamed("score", "again")
+    assert preds.join(again, "example_id").where("score != again").count() == 0
+    assert preds.count() == ex.count()
