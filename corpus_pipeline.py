@@ -29,12 +29,12 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of equal texts."""
-    return keep_documents(docs, exact_copies.exact_groups(docs).where("kept"))
+    return keep_documents(docs, exact_copies.exact_groups(docs))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each class of near duplicates."""
-    return keep_documents(docs, near_copies.near_groups(docs).where("kept"))
+    return keep_documents(docs, near_copies.near_groups(docs))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.llm.arrow_text import flat_bytes, mix64, slices, sums_by_row
 from tablelearn.llm.components import components
-from tablelearn.llm.selection import text_key
+from tablelearn.llm.selection import text_key, with_possible
 from tablelearn.session import scratch_path
 from tablelearn.tables import read_table
 
@@ -240,8 +240,9 @@ def near_groups(
 
     chosen = distinct.select("print", "copies", "first").join(candidates, "print").checkpoint()
     wanted = chosen.select("print", F.col("first.text_key").alias("text_key"), F.col("first.doc_id").alias("least"))
-    same = [texts["text_key"] == wanted["text_key"], texts["doc_id"].eqNullSafe(wanted["least"])]
-    found = texts.join(wanted, same).select("print", "text")
+    wanted = wanted.withColumnRenamed("text_key", "first_key")
+    possible = with_possible(texts, wanted.select(F.col("first_key").alias("text_key"))).where("possible")
+    found = possible.join(wanted, [F.col("text_key") == F.col("first_key"), F.col("doc_id").eqNullSafe(F.col("least"))]).select("print", "text")
     sets = found.mapInArrow(_shingle, "print binary, shingles array<bigint>")
     members = sets.join(chosen.select("print", "copies", "root"), "print").dropDuplicates(["print"]).checkpoint()
 
