@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,12 +30,3 @@ def logistic_score(margin: Column, limit: float = 20.0) -> Column:
     """``1 / (1 + exp(-z))`` with the margin clamped to ``[-limit, limit]``."""
     z = clamp(margin, -limit, limit)
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
-
-
-def dot_literal(cols: Sequence[Column], weights: Sequence[float]) -> Column:
-    """``Σ w_i · x_i`` for literal weights."""
-    expr = F.lit(0.0)
-    for c, w in zip(cols, weights):
-        if w != 0.0:
-            expr = expr + c * F.lit(float(w))
-    return expr

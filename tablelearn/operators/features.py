@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -98,16 +97,6 @@ def distinct_examples(encoded: DataFrame, id_col: str, label_col: str, features_
     )
 
 
-def to_vector(col: str | Column) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    return array_to_vector(c)
-
-
-def assemble(cols: Sequence[str]) -> Column:
-    """Columns to one ``array<double>`` in the given order."""
-    return F.array(*[F.col(c).cast("double") for c in cols])
-
-
 def monomials(names: Sequence[str], degree: int) -> list[tuple[str, ...]]:
     """All monomials of degree 1..``degree`` as tuples of factor names in input order."""
     out: list[tuple[str, ...]] = []
@@ -125,16 +114,3 @@ def poly_expand_long(df: DataFrame, keep: Sequence[str], names: Sequence[str], d
             value = value * F.col(factor).cast("double")
         entries.append(F.struct(F.lit("*".join(mono)).alias("term"), value.alias("value")))
     return df.select(*keep, F.explode(F.array(*entries)).alias("m")).select(*keep, "m.term", "m.value")
-
-
-def vector_slice(col: str | Column, indices: Sequence[int] | None = None, drop_first: bool = False, drop_last: bool = False) -> Column:
-    """Selected positions of an ``array<double>`` column, or the array without its first or last value.
-
-    For an ML vector column pass ``vector_to_array(col)``.
-    """
-    arr = F.col(col) if isinstance(col, str) else col
-    if indices is not None:
-        return F.array(*[arr[i] for i in indices])
-    start = 2 if drop_first else 1
-    length = F.size(arr) - (1 if drop_first else 0) - (1 if drop_last else 0)
-    return F.slice(arr, start, length)

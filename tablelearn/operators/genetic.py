@@ -133,7 +133,7 @@ def genetic_select(
 
 
 def search_history(populations: DataFrame) -> DataFrame:
-    """Per generation: fitness min, max, mean and sum, crossover and mutation totals, best so far.
+    """Per generation: fitness min, max, mean and sum, crossed pairs and flipped bits, their running totals, best so far.
 
     The best individual so far is a running maximum over generations (one
     row each, so the window is as long as the search).
@@ -143,13 +143,14 @@ def search_history(populations: DataFrame) -> DataFrame:
         F.max("fitness").alias("max_fitness"),
         F.avg("fitness").alias("mean_fitness"),
         F.sum("fitness").alias("sum_fitness"),
-        F.count_if(F.col("cut").isNotNull()).alias("crossovers"),
+        F.count_if(F.col("cut").isNotNull() & (F.col("individual") % 2 == 0)).alias("crossovers"),
         F.coalesce(F.sum("mutations"), F.lit(0)).cast("bigint").alias("mutations"),
         F.max_by(F.col("mask"), F.struct(F.col("fitness"), -F.col("individual"))).alias("gen_best_mask"),
     )
     upto = Window.orderBy("generation").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    best = F.max_by(F.struct(F.col("max_fitness").alias("f"), F.col("gen_best_mask").alias("m")), F.struct(F.col("max_fitness"), -F.col("generation"))).over(upto)
+    best = F.max_by(F.struct(F.col("max_fitness").alias("f"), F.col("gen_best_mask").alias("m"), F.col("generation").alias("g")), F.struct(F.col("max_fitness"), -F.col("generation"))).over(upto)
     return per_gen.withColumn("__b", best).select(
         "generation", "min_fitness", "max_fitness", "mean_fitness", "sum_fitness", "crossovers", "mutations",
-        F.col("__b.f").alias("best_fitness"), F.col("__b.m").alias("best_mask"),
+        F.sum("crossovers").over(upto).alias("total_crossovers"), F.sum("mutations").over(upto).alias("total_mutations"),
+        F.col("__b.f").alias("best_fitness"), F.col("__b.m").alias("best_mask"), F.col("__b.g").alias("best_generation"),
     )

@@ -8,7 +8,6 @@ late, after the edge-side work has been reduced to one row per vertex.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -184,10 +183,6 @@ def shortest_paths(g: Graph, source, weight: str, max_iter: int | None = None) -
     return state.select("id", "distance")
 
 
-def vertex_filter(g: Graph, cond: Column) -> DataFrame:
-    return g.vertices.where(cond)
-
-
 def count_edges(edges: DataFrame, cond: Column, name: str = "edges") -> DataFrame:
     return edges.agg(F.count_if(cond).alias(name))
 
@@ -198,13 +193,3 @@ def map_edges(edges: DataFrame, name: str, expr: Column) -> DataFrame:
 
 def map_vertices(vertices: DataFrame, name: str, expr: Column) -> DataFrame:
     return vertices.withColumn(name, expr)
-
-
-def select_labels(df: DataFrame, vertices: DataFrame, on: str, label: str, alias: str) -> DataFrame:
-    """Attach a vertex label to rows that carry a vertex id in column ``on``."""
-    lab = vertices.select(F.col("id").alias(on), F.col(label).alias(alias))
-    return df.join(lab, on, "left")
-
-
-def explode_ends(edges: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return edges.select(F.explode(F.array(*[F.col(c) for c in cols])).alias("id"))

@@ -95,17 +95,6 @@ def with_ordinal(
     return counted.withColumn(name, F.col("cum_" + tmp) - F.lit(1)).drop(tmp, "cum_" + tmp)
 
 
-def feature_series(df: DataFrame, col: str, order: Sequence[str], max_points: int | None = None) -> DataFrame:
-    """``(ordinal, value)`` points of one column in a total order, for charting.
-
-    With ``max_points`` the series is cut into that many equal runs of
-    ordinals and each run is averaged, so a long series stays chartable.
-    """
-    pts = with_ordinal(df.select(*order, F.col(col).alias("value")), list(order), "ordinal").select("ordinal", "value")
-    if not max_points:
-        return pts
-    n = pts.count()
-    if n <= max_points:
-        return pts
-    bucket = F.floor(F.col("ordinal") * F.lit(max_points) / F.lit(n)).cast("bigint")
-    return pts.groupBy(bucket.alias("ordinal")).agg(F.avg("value").alias("value"))
+def feature_series(df: DataFrame, col: str, order: Sequence[str]) -> DataFrame:
+    """``(ordinal, value)`` points of one column in a total order, for charting."""
+    return with_ordinal(df.select(*order, F.col(col).alias("value")), list(order), "ordinal").select("ordinal", "value")

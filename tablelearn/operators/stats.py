@@ -10,11 +10,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablelearn.operators.running import running_totals
+from tablelearn.session import checkpoint_root
+
 
 def column_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Per column over its non-null values: ``column, n, mean, variance, nonzeros, l1, l2``."""
@@ -38,10 +39,6 @@ def column_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
-def drop_incomplete(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.dropna(subset=list(cols))
-
-
 def pearson_matrix(df: DataFrame, cols: Sequence[str], name: str = "r") -> DataFrame:
     """``column_i, column_j, r`` for every pair i < j in column order; null for a constant column."""
     pairs = list(combinations(range(len(cols)), 2))
@@ -57,22 +54,24 @@ def pearson_matrix(df: DataFrame, cols: Sequence[str], name: str = "r") -> DataF
 
 
 def spearman_matrix(df: DataFrame, cols: Sequence[str], name: str = "rho") -> DataFrame:
-    """Pearson correlation of average ranks, for every pair i < j; null for a constant column."""
-    spark = df.sparkSession
-    vec = VectorAssembler(inputCols=list(cols), outputCol="__v", handleInvalid="skip").transform(
-        df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    """Pearson correlation of average ranks, for every pair i < j; null for a constant column.
+
+    Rows with a null are left out.  Ranks come from counts per distinct value, so
+    tied rows are never gathered, and a frequent value is spread over 16 tasks.
+    """
+    checkpoint_root(df.sparkSession)
+    rows = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).dropna().withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    total = rows.count()
+    cells = rows.select("row", F.posexplode(F.array(*cols)).alias("column", "value"))
+    counts = cells.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+    # rises with column and value, so that ranges of it hold neighbours
+    place = F.col("column") + F.atan("value") / 4 + 0.5
+    ranks = running_totals(counts.withColumn("place", place), ["place", "column", "value"], ["n"], descending=False).select(
+        "column", "value", (F.col("cum_n") - F.col("column") * F.lit(total) - (F.col("n") - 1) / 2).alias("rank"), F.explode(F.sequence(F.lit(0), F.lit(15))).alias("salt")
     )
-    if vec.isEmpty():
-        mat = None
-    else:
-        mat = Correlation.corr(vec, "__v", "spearman").first()[0].toArray()
-    rows = []
-    for i, j in combinations(range(len(cols)), 2):
-        v = None if mat is None else float(mat[i, j])
-        if v is not None and v != v:
-            v = None
-        rows.append((cols[i], cols[j], v))
-    return spark.createDataFrame(rows, f"column_i string, column_j string, {name} double")
+    ranked = cells.withColumn("salt", (F.col("row") % 16).cast("int")).join(ranks, ["column", "value", "salt"])
+    wide = ranked.groupBy("row").agg(*[F.max(F.when(F.col("column") == i, F.col("rank"))).alias(c) for i, c in enumerate(cols)])
+    return pearson_matrix(wide, cols, name)
 
 
 def simple_ols(df: DataFrame, x: str, y: str) -> tuple[float | None, float | None, dict]:

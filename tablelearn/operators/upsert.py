@@ -1,14 +1,10 @@
 """Keep-the-latest upserts into a Parquet table keyed by one column.
 
-The table is partitioned by ``bucket = pmod(xxhash64(key), buckets)``.  A
-batch is first reduced to its latest row per key (partial aggregation, so
-a key with many deliveries costs little), then merged with only the table
-partitions its keys hash to.  The merged rows are checkpointed -- cutting
-the read of the table out of the plan -- and written back with dynamic
-partition overwrite, which replaces just the touched buckets.  The newest
-version wins, identical rows are interchangeable and ties are broken by a
-row hash, so applying a batch twice, or batches in any order, gives the
-same table.
+The table is a folder of batches.  An upsert writes only its own rows, under
+the batch's name, and never touches what is there; readers take the row with
+the greatest version per key over all batches.  So a batch costs its own size,
+and a job that stops at any point loses nothing: running the batch again under
+the same name replaces its own folder.  Batches may come in any order.
 """
 
 from __future__ import annotations
@@ -17,11 +13,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from tablelearn.session import checkpoint_root
-
-BUCKET = "bucket"
+BATCH = "batch"
 
 
 def latest_by_key(df: DataFrame, key: str | Sequence[str], version: str, cols: Sequence[str] | None = None) -> DataFrame:
@@ -33,74 +26,21 @@ def latest_by_key(df: DataFrame, key: str | Sequence[str], version: str, cols: S
     return df.groupBy(*keys).agg(picked.alias("__r")).select("__r.*")
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def with_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
-
+def write_batch(path: str, name: str, batch: DataFrame, key: str, version: str) -> None:
+    """Adds a batch, reduced to its latest row per key; the same name again replaces it."""
+    latest_by_key(batch, key, version).write.mode("overwrite").parquet(f"{path}/{BATCH}={name}")
 
-def _latest_in_buckets(df: DataFrame, key: str, version: str, cols: Sequence[str]) -> DataFrame:
-    """Latest row per key, hash-partitioned by bucket so each task writes whole buckets."""
-    spread = df.repartition(BUCKET)
-    return latest_by_key(spread, [BUCKET, key], version, list(cols) + [BUCKET])
 
+def read_versions(spark: SparkSession, path: str) -> DataFrame:
+    """All stored versions of all keys."""
+    return spark.read.parquet(path).drop(BATCH)
 
-def merge_latest(
-    spark: SparkSession,
-    path: str,
-    batch: DataFrame,
-    key: str,
-    version: str,
-    buckets: int = 64,
-    sort_within: Sequence[str] = (),
-    changes: bool = False,
-) -> tuple[DataFrame | None, DataFrame | None]:
-    """Upserts ``batch`` into the table at ``path``.
 
-    With ``changes`` it returns ``(replaced, current)``: the table rows a
-    newer version replaced and the batch rows that became current, both
-    materialised before the table is rewritten; otherwise ``(None, None)``.
-    """
-    checkpoint_root(spark)
-    cols = batch.columns
-    tagged = with_bucket(batch, key, buckets)
-    existing = _read(spark, path)
-    if existing is None:
-        merged = _latest_in_buckets(tagged, key, version, cols)
-        if changes:
-            merged = merged.checkpoint()
-        old = None
-    else:
-        touched = [r[BUCKET] for r in tagged.select(BUCKET).distinct().collect()]
-        if not touched:
-            return (None, None) if not changes else (batch.limit(0), batch.limit(0))
-        old = existing.where(F.col(BUCKET).isin(touched)).select(*cols, BUCKET)
-        if changes:
-            old = old.checkpoint()
-        merged = _latest_in_buckets(old.unionByName(tagged), key, version, cols).checkpoint()
-    replaced = current = None
-    if changes:
-        if old is None:
-            replaced, current = batch.limit(0), merged.drop(BUCKET)
-        else:
-            # A key changed when its merged row differs from its row in the table.
-            h = F.xxhash64(*[F.col(c) for c in cols])
-            changed = merged.select(key, h.alias("__h")).join(old.select(key, h.alias("__h")), [key, "__h"], "left_anti").select(key)
-            replaced = old.join(changed, key, "left_semi").drop(BUCKET).checkpoint()
-            current = merged.join(changed, key, "left_semi").drop(BUCKET).checkpoint()
-    out = merged.sortWithinPartitions(*sort_within) if sort_within else merged
-    writer = out.write.partitionBy(BUCKET)
-    if existing is None:
-        writer.mode("overwrite").parquet(path)
-    else:
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-    return replaced, current
+def read_current(spark: SparkSession, path: str, key: str, version: str) -> DataFrame:
+    """The latest row of every key."""
+    return latest_by_key(read_versions(spark, path), key, version)
 
 
-def read_current(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(BUCKET)
+def compact(spark: SparkSession, path: str, target: str, key: str, version: str) -> None:
+    """Writes the current rows as the first batch of a new table at ``target``, for readers to move to."""
+    write_batch(target, "base", read_versions(spark, path), key, version)

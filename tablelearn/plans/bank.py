@@ -49,11 +49,15 @@ BANK_LAYOUT = Layout(
 )
 
 SPLIT_SEED = "42"
+HEADER_BYTES = 4 << 20
 
 
 def parse_bank_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``(typed, quarantine, headers)``: header lines are the first line of each file, dropped everywhere."""
     header_texts = lines.where(F.col("line_no") == 1).select("line").distinct()
+    size = header_texts.agg(F.sum(F.octet_length("line") + 64)).first()[0] or 0
+    if size <= HEADER_BYTES:
+        header_texts = F.broadcast(header_texts)  # else every line would be shuffled by its text
     headers = lines.join(header_texts, "line", "left_semi")
     body = lines.join(header_texts, "line", "left_anti")
     typed, bad = parse_lines(body, "line", ["line_id", "file_name"], ";", BANK_FIELDS, n_fields=17, strip_quotes=True)
@@ -275,7 +279,10 @@ def term_deposit_job(spark: SparkSession, base: str, out: str | None = None) ->
 
 def train_and_save_models(spark: SparkSession, base: str, root: str, algorithms=("svm", "gbt", "forest", "tree")) -> dict[str, str]:
     """Trains each model on the training examples and saves it to its own path under ``root``."""
-    ex = _examples(spark, base)
+    parsed = _examples(spark, base)
+    parsed.write.mode("overwrite").parquet(f"{root}/examples")
+    parsed.unpersist()
+    ex = spark.read.parquet(f"{root}/examples").persist()
     train = ex.where(F.col("part") == "train")
     paths = {}
     for algorithm in algorithms:
@@ -288,9 +295,9 @@ def train_and_save_models(spark: SparkSession, base: str, root: str, algorithms=
     return paths
 
 
-def rescore_saved_models(spark: SparkSession, base: str, root: str, paths: dict[str, str]) -> DataFrame:
+def rescore_saved_models(spark: SparkSession, root: str, paths: dict[str, str]) -> DataFrame:
     """A later job: reload each saved model and score every example next to the saved scores."""
-    ex = bank_examples(spark, base)
+    ex = spark.read.parquet(f"{root}/examples")
     out = None
     for algorithm, path in paths.items():
         model = classify.load_model(algorithm, path)
@@ -305,4 +312,4 @@ def model_persist_rescore(spark: SparkSession, base: str, out: str | None = None
     """Save four trained models, reload them and compare the scores of every example."""
     root = out or scratch_path(spark, "bank-models")
     paths = train_and_save_models(spark, base, root)
-    return rescore_saved_models(spark, base, root, paths)
+    return rescore_saved_models(spark, root, paths)

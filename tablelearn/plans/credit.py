@@ -10,7 +10,7 @@ Label 1.0 is a rejection (``-``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.functions.keyed import keyed_part
@@ -202,12 +202,25 @@ def credit_genetic_feature_search(
     history = spark.read.parquet(f"{out}/populations")
     full = genetic.search_history(history)
     full.write.mode("overwrite").parquet(f"{out}/history")
-    lookup = F.array(*[F.lit(s) for s in slots])
-    summary = spark.read.parquet(f"{out}/history").select(
-        F.col("generation").cast("int"), "min_fitness", "max_fitness", "mean_fitness", "best_fitness",
-        F.array_sort(F.transform("best_mask", lambda k: F.element_at(lookup, k + 1))).alias("best_mask"),
+    return spark.read.parquet(f"{out}/history").select(
+        F.col("generation").cast("int"), "min_fitness", "max_fitness", "mean_fitness", "best_fitness", _slot_numbers("best_mask").alias("best_mask")
+    )
+
+
+def _slot_numbers(mask: str) -> Column:
+    """Bit positions of a mask as sorted slot numbers of the credit layout."""
+    lookup = F.array(*[F.lit(s) for s in CREDIT_LAYOUT.category_slots])
+    return F.array_sort(F.transform(mask, lambda k: F.element_at(lookup, k + 1)))
+
+
+def credit_genetic_history(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """How the genetic search went: crossovers and mutations per generation and so far, fitness sum, best individual so far."""
+    out = out or scratch_path(spark, "credit-genetic")
+    credit_genetic_feature_search(spark, base, out=out)
+    return spark.read.parquet(f"{out}/history").select(
+        F.col("generation").cast("int"), "crossovers", "mutations", "total_crossovers", "total_mutations",
+        F.col("sum_fitness").alias("fitness_sum"), "best_fitness", F.col("best_generation").cast("int"), _slot_numbers("best_mask").alias("best_mask"),
     )
-    return summary
 
 
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests.

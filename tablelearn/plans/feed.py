@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.operators.upsert import merge_latest, read_current
+from tablelearn.operators.upsert import read_current, write_batch
 from tablelearn.plans.flights import FEED_COLUMNS
 from tablelearn.session import scratch_path
 from tablelearn.sources.flights import validate_feed
@@ -30,20 +30,20 @@ def flight_records_validate(spark: SparkSession, base: str, out: str | None = No
     return spark.read.parquet(f"{out}/valid").select(*FEED_COLUMNS)
 
 
-def apply_batches(spark: SparkSession, feed: DataFrame, table: str, batch_col: F.Column, buckets: int = 64) -> DataFrame:
-    """Upserts ``feed`` into ``table`` one batch (value of ``batch_col``) at a time, in order."""
+def apply_batches(spark: SparkSession, feed: DataFrame, table: str, batch_col: F.Column) -> DataFrame:
+    """Upserts ``feed`` into ``table`` one batch (value of ``batch_col``, which also names it) at a time, in order."""
     tagged = feed.withColumn("__batch", batch_col)
     batches = sorted(r["__batch"] for r in tagged.select("__batch").distinct().collect())
     for b in batches:
-        merge_latest(spark, table, tagged.where(F.col("__batch") == F.lit(b)).drop("__batch"), KEY, VERSION, buckets)
-    return read_current(spark, table)
+        write_batch(table, str(b), tagged.where(F.col("__batch") == F.lit(b)).drop("__batch"), KEY, VERSION)
+    return read_current(spark, table, KEY, VERSION)
 
 
 def flight_feed_upsert(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
     """The current flight table after applying the feed week by week."""
     table = table or scratch_path(spark, "flight-current")
     feed = read_table(spark, base, "flight_records")
-    current = apply_batches(spark, feed, table, F.date_trunc("week", F.col(VERSION)))
+    current = apply_batches(spark, feed, table, F.date_format(F.date_trunc("week", F.col(VERSION)), "yyyy-MM-dd"))
     return current.select(*FEED_COLUMNS)
 
 

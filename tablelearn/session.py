@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -54,12 +53,3 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path under the checkpoint root for one job's outputs."""
     root = checkpoint_root(spark)
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local folders can be listed by Python."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path)

@@ -74,8 +74,10 @@ def parse_lines(
     line and the first failing check as ``reason``.
     """
     arr = "__fields"
-    df = lines.withColumn(arr, split_fields(F.col(line_col), sep, strip_quotes))
+    # exploding a single array keeps later checks from splitting the line again
+    df = lines.withColumn(arr, F.explode(F.array(split_fields(F.col(line_col), sep, strip_quotes))))
     checks: list[tuple[str, Column]] = [
+        ("no line", F.col(line_col).isNull()),
         ("empty line", F.trim(F.col(line_col)) == F.lit("")),
         (f"expected {n_fields} fields", F.size(arr) != F.lit(n_fields)),
     ]

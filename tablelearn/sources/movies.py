@@ -24,7 +24,7 @@ def clean_movies(movies: DataFrame) -> DataFrame:
     cols = []
     for c in movies.columns:
         if c in TEXT_COLUMNS:
-            cols.append(F.trim(F.col(c)).alias(c))
+            cols.append(F.regexp_replace(c, r"^\s+|\s+$", "").alias(c))
         elif c == "imdb_url":
             cols.append(decode_url(c).alias(c))
         else:

@@ -1,15 +1,13 @@
-"""Streaming jobs over the flight feed: current-record upsert and daily delays.
-
-Deliveries arrive as Parquet files in a folder.  Each micro-batch is merged
-into the current-record table with ``merge_latest`` inside ``foreachBatch``;
-the stream's progress lives in its checkpoint folder, and a replayed batch
-changes nothing because the merge keeps the newest version per record.
-
-The daily delay table is recomputed, per micro-batch, only for the
-``(origin_code, fl_date)`` groups the batch touched -- the groups of the new
-versions and of the versions they replaced -- from the current table, so a
-correction that arrives days late updates its day in full and a replay
-recomputes the same numbers.
+"""Streaming jobs over the flight feed: current records and daily delays.
+
+Deliveries arrive as Parquet files in a folder.  Each micro-batch adds its rows
+to the current-record table under the number of its epoch, so a replay
+after a crash replaces its own rows and nothing else.
+
+The daily delay table gets, per micro-batch, new statistics for every
+``(origin_code, fl_date)`` group that holds or held a record of the batch.  The
+groups come from the stored versions of those records, which a replay finds
+again, wherever the job stopped.  Readers take a group's newest statistics.
 """
 
 from __future__ import annotations
@@ -18,13 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
-from tablelearn.operators.upsert import merge_latest, read_current
+from tablelearn.operators.upsert import latest_by_key, read_versions, write_batch
 
 KEY = "record_id"
 VERSION = "report_ts"
 GROUP = ["origin_code", "fl_date"]
+STATISTICS = ["flights", "cancelled", "avg_arrival_delay", "max_arrival_delay"]
 
 
 def daily_delay_stats(flights: DataFrame) -> DataFrame:
@@ -37,26 +35,21 @@ def daily_delay_stats(flights: DataFrame) -> DataFrame:
     )
 
 
-def upsert_batch(spark: SparkSession, batch: DataFrame, table: str, buckets: int) -> tuple[DataFrame, DataFrame]:
-    return merge_latest(spark, table, batch, KEY, VERSION, buckets, sort_within=["fl_date"], changes=True)
+def refresh_daily(spark: SparkSession, table: str, daily: str, batch: DataFrame, epoch: int) -> None:
+    """Writes the statistics of all groups that hold or held a record of the batch.
 
-
-def refresh_daily(spark: SparkSession, table: str, daily: str, replaced: DataFrame, current: DataFrame) -> None:
-    """Recompute the touched groups from the current table and replace them in ``daily``."""
-    touched = replaced.select(*GROUP).unionByName(current.select(*GROUP)).distinct().checkpoint()
-    dates = [r["fl_date"] for r in touched.select("fl_date").distinct().collect()]
-    if not dates:
-        return
-    flights = read_current(spark, table).where(F.col("fl_date").isin(dates)).join(touched, GROUP, "left_semi")
-    fresh = daily_delay_stats(flights)
-    try:
-        existing = spark.read.parquet(daily).where(F.col("fl_date").isin(dates))
-        kept = existing.join(touched, GROUP, "left_anti").select(*fresh.columns)
-        rows = kept.unionByName(fresh)
-    except AnalysisException:
-        rows = fresh
-    rows = rows.checkpoint()
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("fl_date").parquet(daily)
+    Only narrow columns of the table are read, and only records that were ever in
+    such a group are aggregated.  A group that lost its last record gets 0 flights.
+    """
+    versions = read_versions(spark, table).select(KEY, VERSION, *GROUP, "arrival_delay")
+    touched = versions.join(batch.select(KEY).distinct(), KEY, "left_semi").select(*GROUP).distinct().checkpoint()
+    same = lambda left, right: [left[c].eqNullSafe(right[c]) for c in GROUP]
+    members = versions.join(touched, same(versions, touched), "left_semi").select(KEY).distinct()
+    fresh = daily_delay_stats(latest_by_key(versions.join(members, KEY, "left_semi"), KEY, VERSION))
+    rows = touched.join(fresh, same(touched, fresh), "left").select(
+        *[touched[c] for c in GROUP], F.coalesce("flights", F.lit(0)).alias("flights"), *[fresh[c] for c in STATISTICS[1:]]
+    )
+    rows.write.mode("overwrite").parquet(f"{daily}/epoch={epoch}")
 
 
 def start_feed_stream(
@@ -66,7 +59,6 @@ def start_feed_stream(
     table: str,
     checkpoint: str,
     daily: str | None = None,
-    buckets: int = 64,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
@@ -77,11 +69,9 @@ def start_feed_stream(
     stream = reader.parquet(source)
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        if daily is None:
-            merge_latest(spark, table, batch, KEY, VERSION, buckets)
-            return
-        replaced, current = upsert_batch(spark, batch, table, buckets)
-        refresh_daily(spark, table, daily, replaced, current)
+        write_batch(table, str(epoch), batch, KEY, VERSION)
+        if daily is not None:
+            refresh_daily(spark, table, daily, batch, epoch)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -96,5 +86,6 @@ def run_to_end(query: StreamingQuery) -> None:
 
 
 def read_daily(spark: SparkSession, daily: str) -> DataFrame:
-    d = spark.read.parquet(daily)
-    return d.select("origin_code", "fl_date", "flights", "cancelled", "avg_arrival_delay", "max_arrival_delay")
+    """The newest statistics of every group that has flights."""
+    newest = F.max_by(F.struct(*STATISTICS), "epoch").alias("s")
+    return spark.read.parquet(daily).groupBy(*GROUP).agg(newest).select(*GROUP, "s.*").where("flights > 0")

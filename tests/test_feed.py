@@ -6,11 +6,13 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from tablelearn.operators.upsert import latest_by_key, merge_latest, read_current
+from tablelearn.operators.upsert import compact, latest_by_key, read_current, read_versions, write_batch
 from tablelearn.sources.flights import validate_feed
-from tablelearn.streaming.flight_feed import daily_delay_stats, read_daily, run_to_end, start_feed_stream
+from tablelearn.streaming import flight_feed
+from tablelearn.streaming.flight_feed import daily_delay_stats, read_daily, refresh_daily, run_to_end, start_feed_stream
 
 SCHEMA = "record_id long, fl_date date, origin_code string, arrival_delay int, report_ts timestamp"
 
@@ -39,40 +41,44 @@ def test_batches_in_any_order_and_twice(spark):
     for order in ([0, 1, 2, 3], [3, 1, 0, 2, 1]):
         table = tempfile.mkdtemp(prefix="upsert-") + "/t"
         for b in order:
-            merge_latest(spark, table, tagged.where(F.col("b") == b).drop("b"), "record_id", "report_ts", buckets=4)
-        merge_latest(spark, table, df, "record_id", "report_ts", buckets=4)
-        got = sorted(read_current(spark, table).select(*df.columns).collect())
-        assert got == want
-
-
-def test_changes_report_replaced_rows(spark):
-    df = spark.createDataFrame(_rows()[:40], SCHEMA)
-    table = tempfile.mkdtemp(prefix="upsert-") + "/t"
-    merge_latest(spark, table, df, "record_id", "report_ts", buckets=4)
-    fix = spark.createDataFrame([_rows()[-2]], SCHEMA)
-    replaced, current = merge_latest(spark, table, fix, "record_id", "report_ts", buckets=4, changes=True)
-    assert [r["arrival_delay"] for r in replaced.collect()] == [5 % 7 - 3]
-    assert [r["arrival_delay"] for r in current.collect()] == [99]
-    again_replaced, again_current = merge_latest(spark, table, fix, "record_id", "report_ts", buckets=4, changes=True)
-    assert again_replaced.count() == 0 and again_current.count() == 0
-
-
-def test_stream_restart_gives_batch_result(spark):
-    rows = _rows()
+            write_batch(table, str(b), tagged.where(F.col("b") == b).drop("b"), "record_id", "report_ts")
+        write_batch(table, "all", df, "record_id", "report_ts")
+        assert sorted(read_current(spark, table, "record_id", "report_ts").select(*df.columns).collect()) == want
+        compact(spark, table, table + "-new", "record_id", "report_ts")
+        assert sorted(read_versions(spark, table + "-new").select(*df.columns).collect()) == want
+
+
+def _assert_tables(spark, table, daily):
+    got = read_current(spark, table, "record_id", "report_ts").select("record_id", "fl_date", "origin_code", "arrival_delay", "report_ts")
+    assert sorted(got.collect()) == _want(spark)
+    want = daily_delay_stats(spark.createDataFrame(_want(spark), SCHEMA))
+    assert sorted(read_daily(spark, daily).select(*want.columns).collect()) == sorted(want.collect())
+
+
+@pytest.mark.parametrize("stop", ["never", "before the table", "after the table", "within the daily table"])
+def test_a_stopped_stream_ends_with_the_right_tables(spark, monkeypatch, stop):
+    rows = [*_rows(), (7, dt.date(2026, 1, 30), "CCC", 5, dt.datetime(2026, 2, 1))]  # moved to another group
+    monkeypatch.setattr(f"{__name__}._rows", lambda: rows)
     root = tempfile.mkdtemp(prefix="stream-")
     source, table, ckpt, daily = (os.path.join(root, p) for p in ("in", "cur", "ckpt", "daily"))
-    df = spark.createDataFrame(rows, SCHEMA)
-    schema = df.schema
-    halves = [rows[: len(rows) // 2], rows[len(rows) // 2:]]
-    for part in halves:
-        spark.createDataFrame(part, SCHEMA).coalesce(2).write.mode("append").parquet(source)
-        q = start_feed_stream(spark, source, schema, table, ckpt, daily=daily, buckets=4, max_files_per_trigger=1)
-        run_to_end(q)
-    got = sorted(read_current(spark, table).select(*df.columns).collect())
-    assert got == _want(spark)
-    latest = spark.createDataFrame(_want(spark), SCHEMA)
-    want_daily = sorted(daily_delay_stats(latest).collect())
-    assert sorted(read_daily(spark, daily).select(*daily_delay_stats(latest).columns).collect()) == want_daily
+    schema = spark.createDataFrame([], SCHEMA).schema
+    start = lambda: start_feed_stream(spark, source, schema, table, ckpt, daily=daily, max_files_per_trigger=1)
+    half = len(rows) // 2
+    spark.createDataFrame(rows[:half], SCHEMA).coalesce(2).write.mode("append").parquet(source)
+    run_to_end(start())
+    spark.createDataFrame(rows[half:], SCHEMA).coalesce(2).write.mode("append").parquet(source)
+    if stop != "never":
+        with monkeypatch.context() as m:
+            def fail(*args):
+                if stop == "within the daily table":
+                    refresh_daily(*args)
+                raise RuntimeError("stopped")
+
+            m.setattr(flight_feed, "write_batch" if stop == "before the table" else "refresh_daily", fail)
+            with pytest.raises(Exception):
+                run_to_end(start())
+    run_to_end(start())
+    _assert_tables(spark, table, daily)
 
 
 def test_validation_reasons(spark):

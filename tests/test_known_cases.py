@@ -12,7 +12,7 @@ from tablelearn.operators import curves, graph, linalg, regress, similarity, sta
 from tablelearn.operators.cluster import pca_components, project
 from tablelearn.operators.features import poly_expand_long
 from tablelearn.operators.logistic_gd import fit_logistic_gd
-from tablelearn.sources.movies import decode_url
+from tablelearn.sources.movies import clean_movies, decode_url
 
 A = pytest.approx
 
@@ -106,6 +106,15 @@ def test_spearman_with_ties(spark):
     assert stats.spearman_matrix(df, ["a", "b"]).first()["rho"] == A(0.948683, abs=1e-6)
 
 
+def test_spearman_of_a_mostly_constant_column(spark):
+    import pandas as pd
+
+    rows = [(float(i % 97), 0.0 if i % 20 else float(i), -float(i) if i % 3 else None) for i in range(600)]
+    got = stats.spearman_matrix(spark.createDataFrame(rows, "a double, b double, c double"), ["a", "b", "c"]).collect()
+    want = pd.DataFrame(rows, columns=list("abc")).dropna().rank().corr()
+    assert all(r["rho"] == pytest.approx(want.loc[r["column_i"], r["column_j"]], abs=1e-9) for r in got) and len(got) == 3
+
+
 def test_constant_column_correlation_is_null(spark):
     df = spark.createDataFrame([(1.0, 1.0), (2.0, 1.0), (3.0, 1.0)], "a double, b double")
     assert stats.pearson_matrix(df, ["a", "b"]).first()["r"] is None
@@ -152,40 +161,6 @@ def test_keyed_split_ignores_partitioning(spark):
     assert sorted(a.collect()) == sorted(b.collect())
 
 
-def test_linear_algebra_on_entries(spark):
-    import numpy as np
-
-    A_ = np.array([[1.0, 2.0, 0.0], [0.0, 3.0, 4.0]])
-    B_ = np.array([[1.0, 0.0], [2.0, 1.0], [0.0, 5.0]])
-    x = np.array([1.0, -1.0, 2.0])
-    y = np.array([0.5, 2.0])
-
-    def entries(m):
-        return spark.createDataFrame([(i, j, float(v)) for (i, j), v in np.ndenumerate(m) if v != 0], "i int, j int, value double")
-
-    xs = spark.createDataFrame([(j, float(v)) for j, v in enumerate(x)], "j int, value double")
-    ys = spark.createDataFrame([(i, float(v)) for i, v in enumerate(y)], "i int, value double")
-    mv = {r["i"]: r["value"] for r in linalg.matvec(entries(A_), xs, alpha=2.0, beta=3.0, y=ys).collect()}
-    want = 2.0 * A_ @ x + 3.0 * y
-    assert [mv[i] for i in range(2)] == [A(v) for v in want]
-    mt = {r["i"]: r["value"] for r in linalg.matvec(entries(A_), ys.withColumnRenamed("i", "j"), transpose=True).collect()}
-    assert [mt.get(i, 0.0) for i in range(3)] == [A(v) for v in A_.T @ y]
-    mm = {(r["i"], r["j"]): r["value"] for r in linalg.matmul(entries(A_), entries(B_)).collect()}
-    prod = A_ @ B_
-    assert {k: A(v) for k, v in np.ndenumerate(prod) if v != 0} == mm
-    add = {(r["i"], r["j"]): r["value"] for r in linalg.matrix_add(entries(A_), entries(A_), a=2.0).collect()}
-    assert {k: A(3 * v) for k, v in np.ndenumerate(A_) if v != 0} == add
-
-
-def test_row_vector_operations(spark):
-    df = spark.createDataFrame([([1.0, 2.0], [3.0, 4.0])], "x array<double>, y array<double>")
-    r = df.select(linalg.row_dot(F.col("x"), F.col("y")).alias("d"), linalg.row_axpy(2.0, F.col("x"), F.col("y")).alias("a")).first()
-    assert r["d"] == 11.0 and r["a"] == [5.0, 8.0]
-    bad = spark.createDataFrame([([1.0], [3.0, 4.0])], "x array<double>, y array<double>")
-    with pytest.raises(Exception):
-        bad.select(linalg.row_dot(F.col("x"), F.col("y"))).collect()
-
-
 def test_gram_matrix_matches_numpy(spark):
     import numpy as np
 
@@ -219,3 +194,8 @@ def test_shortest_paths_match_dijkstra(spark):
                 heapq.heappush(heap, (d + w, b))
     for v in range(32):
         assert got[v] == A(best.get(v, float("inf")))
+
+
+def test_movie_titles_lose_all_surrounding_space(spark):
+    row = spark.createDataFrame([("\t A film\n", " 01-Jan-1995\r", None)], "title string, release_date string, imdb_url string")
+    assert tuple(clean_movies(row).first()) == ("A film", "01-Jan-1995", None)

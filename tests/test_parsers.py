@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
+
 from tablelearn.operators.features import Layout, levels, one_hot_long
 from tablelearn.plans.bank import parse_bank_lines
 from tablelearn.plans.credit import CREDIT_LAYOUT, parse_credit_lines
-
-import pytest
+from tablelearn.sources.delimited import Field, parse_lines
 
 
 def test_credit_lines(spark):
@@ -48,3 +49,8 @@ def test_bank_lines_drop_every_header(spark):
 def test_colliding_layout_is_rejected():
     with pytest.raises(ValueError):
         Layout(width=4, numeric={"x": 1}, categorical={"c": levels(1, ["a", "b"])}).check()
+
+
+def test_a_missing_line_is_not_valid(spark):
+    typed, bad = parse_lines(spark.createDataFrame([(1, None), (2, "3")], "id int, line string"), "line", ["id"], ",", [Field("n", 0, "integer")], 1)
+    assert [r["id"] for r in typed.collect()] == [2] and [(r["id"], r["reason"]) for r in bad.collect()] == [(1, "no line")]

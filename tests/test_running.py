@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from tablelearn.operators.running import running_totals, with_ordinal
+from tablelearn.operators.running import feature_series, running_totals, with_ordinal
 
 
 @pytest.mark.parametrize("buckets", [1, 3, 16])
@@ -34,11 +34,7 @@ def test_empty_input(spark):
     assert running_totals(df, ["k"], ["v"], buckets=4).count() == 0
 
 
-def test_feature_series_buckets(spark):
-    from tablelearn.operators.running import feature_series
-
+def test_feature_series(spark):
     df = spark.createDataFrame([(k, float(k)) for k in range(10)], "k long, v double")
-    full = [(r["ordinal"], r["value"]) for r in feature_series(df, "v", ["k"]).orderBy("ordinal").collect()]
-    assert full == [(k, float(k)) for k in range(10)]
-    short = [(r["ordinal"], r["value"]) for r in feature_series(df, "v", ["k"], max_points=5).orderBy("ordinal").collect()]
-    assert short == [(b, 2 * b + 0.5) for b in range(5)]
+    points = [(r["ordinal"], r["value"]) for r in feature_series(df, "v", ["k"]).orderBy("ordinal").collect()]
+    assert points == [(k, float(k)) for k in range(10)]

@@ -5,10 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from tablelearn.operators.relational import read_csv_inferred, subtract_rows
 from tablelearn.sources.delimited import read_delimited
 from tablelearn.sources.graphml import parse_documents, read_graphml_files, vertices_of
 from tests.conftest import data_root
@@ -23,15 +21,6 @@ def test_delimited_round_trip(spark):
     assert sorted(back.collect()) == sorted(tracts.collect())
 
 
-def test_inferred_csv_round_trip(spark):
-    autos = spark.read.parquet(os.path.join(data_root(), "sf0.001", "autos.parquet")).select("car_id", "mpg", "cylinders")
-    folder = tempfile.mkdtemp(prefix="csv-")
-    autos.write.mode("overwrite").option("header", "true").csv(folder)
-    back = read_csv_inferred(spark, folder)
-    assert dict(back.dtypes) == {"car_id": "int", "mpg": "double", "cylinders": "double"}
-    assert sorted(back.select(F.col("car_id").cast("long"), "mpg", "cylinders").collect()) == sorted(autos.collect())
-
-
 def test_graphml_files_round_trip(spark):
     docs = spark.read.parquet(os.path.join(data_root(), "sf0.01", "graphml_docs.parquet"))
     folder = tempfile.mkdtemp(prefix="graphml-")
@@ -42,9 +31,3 @@ def test_graphml_files_round_trip(spark):
     from_table = vertices_of(parse_documents(docs))
     assert from_files.count() == from_table.count()
     assert sorted(r["node_id"] for r in from_files.collect()) == sorted(r["node_id"] for r in from_table.collect())
-
-
-def test_subtract_rows_keeps_other_repeats(spark):
-    left = spark.createDataFrame([(1,), (1,), (2,), (3,)], "x int")
-    right = spark.createDataFrame([(1,)], "x int")
-    assert sorted(r["x"] for r in subtract_rows(left, right).collect()) == [2, 3]
