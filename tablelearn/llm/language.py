@@ -24,6 +24,7 @@ FEATURES = 1 << 15
 SAMPLE_PER_LANGUAGE = 5000
 LETTER = r"\p{L}"
 UNKNOWN = "und"
+SLICE_BYTES = 1 << 20
 LOWER = np.arange(256, dtype=np.uint32)
 LOWER[65:91] += 32
 
@@ -52,7 +53,7 @@ def _count_features(batches: Iterator[pa.RecordBatch], langs: list[str]) -> Iter
     """Feature counts by language over all batches of a task, in one dense array of fixed size."""
     number = {lang: i for i, lang in enumerate(langs)}
     counts = np.zeros((len(langs), FEATURES), np.int64)
-    for batch in slices(batches):
+    for batch in slices(batches, limit=SLICE_BYTES):
         features, starts = text_features(batch.column("text"))
         of_text = np.array([number[x] for x in batch.column("lang").to_pylist()], np.int64)
         of_byte = np.repeat(of_text, np.diff(starts))
@@ -85,7 +86,7 @@ def train_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE
 
 
 def _score(batches: Iterator[pa.RecordBatch], langs: list[str], weights: np.ndarray, kept: list[str]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
+    for batch in slices(batches, limit=SLICE_BYTES):
         features, starts = text_features(batch.column("text"))
         totals = np.zeros((batch.num_rows, len(langs)))
         filled = np.flatnonzero(np.diff(starts))
