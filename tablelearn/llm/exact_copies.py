@@ -10,6 +10,7 @@ blocks have the same name exactly when their texts are equal: no hash decides.
 from __future__ import annotations
 
 import hashlib
+from collections import OrderedDict
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,32 +26,40 @@ from tablelearn.session import scratch_path
 from tablelearn.tables import read_table
 
 BLOCK_BYTES = 4096
+RECENT_BLOCKS = 4096
 LISTS = 1 << 16
 CUT = "doc_id bigint, text_key bigint, row_key bigint, text_sha256 string, block_keys array<bigint>, new_keys array<bigint>, new_blocks array<binary>"
 
 
 def _cut_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Blocks of the lower-cased texts; a block that repeats within a slice is written once and pointed to by key."""
+    """Blocks of the lower-cased texts; one that repeats soon is written once and pointed to by key.
+
+    A task remembers the blocks it met last, so a very common block leaves a task
+    about once and not with every document.
+    """
     base = TaskContext.get().partitionId() << 40
     row_key = block_key = base
+    recent: OrderedDict[bytes, int] = OrderedDict()
     for batch in slices(batches):
         texts = pc.ascii_lower(pc.fill_null(batch.column("text"), ""))
         data, starts = flat_bytes(texts)
         view = memoryview(np.ascontiguousarray(data))
         n = len(texts)
         keys, new_keys, new_blocks, digests = [], [], [], []
-        seen: dict[bytes, int] = {}
         for start, end in zip(starts[:-1].tolist(), starts[1:].tolist()):
             digests.append(hashlib.sha256(view[start:end]).hexdigest())
             own, fresh, blocks = [], [], []
             for at in range(start, max(end, start + 1), block_bytes):
                 block = bytes(view[at : min(at + block_bytes, end)])
-                key = seen.get(block)
+                key = recent.pop(block, None)
                 if key is None:
-                    key = seen[block] = block_key
+                    key = block_key
                     block_key += 1
                     fresh.append(key)
                     blocks.append(block)
+                    if len(recent) >= RECENT_BLOCKS:
+                        recent.popitem(last=False)
+                recent[block] = key
                 own.append(key)
             keys.append(own)
             new_keys.append(fresh)
