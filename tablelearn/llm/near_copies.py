@@ -3,7 +3,8 @@
 Each tree of the forest is a trie of MinHash signatures, and two texts that
 share a long enough prefix in any tree are candidates.  The prefixes start at
 full depth and are shortened until a pair at the similarity threshold is found
-with the target probability.  Candidates are gathered into connected groups, and
+with the target probability.  With 30 trees that leaves seven levels, so texts that
+share only a passage rarely meet, and candidate groups stay close to real ones.  Candidates are gathered into connected groups, and
 inside a group every pair is verified on the exact shingle sets.  Equal texts are
 one node from the start, and large groups are verified block by block, so neither
 hot keys nor lists of all pairs arise.
@@ -26,7 +27,7 @@ from tablelearn.session import scratch_path
 from tablelearn.tables import read_table
 
 SHINGLE_WORDS = 5
-TREES = 20
+TREES = 30
 FULL_DEPTH = 10
 TARGET_RECALL = 0.999
 BLOCK_WEIGHT = 1 << 20
