@@ -45,6 +45,12 @@ def _ratio(num: Column, den: Column) -> Column:
     return F.when(den == 0, F.lit(None).cast("double")).otherwise(num.cast("double") / den.cast("double"))
 
 
+def _f_score(beta: float) -> Column:
+    p, r = F.col("precision"), F.col("recall")
+    den = F.lit(beta * beta) * p + r
+    return F.when(den == 0, F.lit(0.0)).otherwise(F.lit(1.0 + beta * beta) * p * r / den)
+
+
 def threshold_metrics(df: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
     """``threshold, tp, fp, precision, recall`` per distinct score (recall null when no positives)."""
     cum, P, _ = _counts(df, score, label)
@@ -57,14 +63,7 @@ def threshold_metrics(df: DataFrame, score: str = "score", label: str = "label")
 
 def f_measure(df: DataFrame, score: str = "score", label: str = "label", betas=(("f1", 1.0), ("f05", 0.5))) -> DataFrame:
     """``threshold`` and one F-score column per ``(name, beta)``, 0 when precision and recall are 0."""
-    m = threshold_metrics(df, score, label)
-    cols = []
-    for name, beta in betas:
-        b2 = beta * beta
-        p, r = F.col("precision"), F.col("recall")
-        den = F.lit(b2) * p + r
-        cols.append(F.when(den == 0, F.lit(0.0)).otherwise(F.lit(1.0 + b2) * p * r / den).alias(name))
-    return m.select("threshold", *cols)
+    return threshold_metrics(df, score, label).select("threshold", *[_f_score(beta).alias(name) for name, beta in betas])
 
 
 def roc_curve(df: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
@@ -144,3 +143,20 @@ def baseline_log_loss(df: DataFrame, label: str = "label", eps: float = EPS) ->
 def error_rate(df: DataFrame, prediction: str = "prediction", label: str = "label") -> DataFrame:
     """Share of rows whose prediction differs from the label."""
     return df.agg(F.avg((F.col(prediction) != F.col(label)).cast("double")).alias("error_rate"))
+
+
+def score_curves(df: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
+    """All measures at every distinct score, highest first: point, threshold, tp, fp, precision, recall, fpr, f1 and f05."""
+    cum, P, N = _counts(df, score, label)
+    table = cum.select(
+        (F.col("position") - 1).alias("point"), "threshold", "tp", "fp",
+        _ratio(F.col("tp"), F.col("tp") + F.col("fp")).alias("precision"), _ratio(F.col("tp"), F.lit(P)).alias("recall"), _ratio(F.col("fp"), F.lit(N)).alias("fpr"),
+    )
+    return table.select("*", _f_score(1.0).alias("f1"), _f_score(0.5).alias("f05"))
+
+
+def summary_metrics(df: DataFrame, score: str = "score", label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """Rows ``metric, value``: error rate and the areas under the ROC and the precision-recall curve."""
+    named = lambda frame, name: frame.toDF("value").select(F.lit(name).alias("metric"), "value")
+    areas = named(area_under_roc(df, score, label), "area_under_roc").unionByName(named(area_under_pr(df, score, label), "area_under_pr"))
+    return named(error_rate(df, prediction, label), "error_rate").unionByName(areas)

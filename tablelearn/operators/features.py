@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -114,3 +114,26 @@ def poly_expand_long(df: DataFrame, keep: Sequence[str], names: Sequence[str], d
             value = value * F.col(factor).cast("double")
         entries.append(F.struct(F.lit("*".join(mono)).alias("term"), value.alias("value")))
     return df.select(*keep, F.explode(F.array(*entries)).alias("m")).select(*keep, "m.term", "m.value")
+
+
+def learn_slots(df: DataFrame, columns: Sequence[str], scratch: str) -> DataFrame:
+    """A one-hot dictionary of all values: ``column``, ``value``, ``slot``, numbered by column in the given order, then by value.
+
+    Values are sorted into ranges, which are written to the new folder ``scratch``;
+    a slot is a value's rank in its range after all earlier ranges, so no task sees all values.
+    """
+    values = F.explode(F.array(*[F.struct(F.lit(i).alias("at"), F.lit(c).alias("column"), F.col(c).alias("value")) for i, c in enumerate(columns)]))
+    distinct = df.select(values.alias("v")).select("v.*").where(F.col("value").isNotNull()).distinct()
+    distinct.repartitionByRange("at", "value").withColumn("range", F.spark_partition_id()).write.parquet(scratch)
+    ranged = df.sparkSession.read.parquet(scratch)
+    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    offsets = ranged.groupBy("range").agg(F.count(F.lit(1)).alias("n")).select("range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    rank = F.row_number().over(Window.partitionBy("range").orderBy("at", "value"))
+    return ranged.withColumn("rank", rank).join(offsets, "range").select("column", "value", (F.col("offset") + F.col("rank") - 1).cast("int").alias("slot"))
+
+
+def encode_slots(df: DataFrame, key: str, columns: Sequence[str], dictionary: DataFrame) -> DataFrame:
+    """``key`` and ``slots``, the sorted slots of the row's values; null or unlisted values set none."""
+    values = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns]))
+    long = df.select(key, values.alias("v")).select(key, "v.*")
+    return long.join(dictionary, ["column", "value"], "left").groupBy(key).agg(F.sort_array(F.collect_list("slot")).alias("slots"))

@@ -226,6 +226,15 @@ def bank_logistic_elastic_net(spark: SparkSession, base: str, out: str | None =
     return _probability_rows(spark, base, "logistic", out)
 
 
+def bank_logistic_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Coefficient of every slot, intercept, iterations and objective history of the logistic model."""
+    ex = _examples(spark, base)
+    model = classify.fit("logistic", ex.where(F.col("part") == "train"))
+    rows = classify.model_summary(model, [None] * BANK_LAYOUT.width)
+    ex.unpersist()
+    return spark.createDataFrame(rows, classify.SUMMARY_SCHEMA).drop("name")
+
+
 def bank_decision_tree(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """One gini tree of depth 5; test probabilities and error rate."""
     return _probability_rows(spark, base, "tree", out)

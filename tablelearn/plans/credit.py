@@ -181,6 +181,23 @@ def credit_approval_job(spark: SparkSession, base: str, out: str | None = None)
     return written
 
 
+def credit_score_curves(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Every threshold of the winning credit model on training and test examples, side by side; areas are written under ``out``."""
+    out = out or scratch_path(spark, "credit-curves")
+    ex, models, best, _ = _holdout(spark, base)
+    probability = _probability(models[best if best is not None else 0])
+    ex.where(F.col("part") != "validation").select("part", "label", probability.alias("probability")).write.parquet(f"{out}/scores")
+    ex.unpersist()
+    tables, areas = [], []
+    for part in ("train", "test"):
+        scored = spark.read.parquet(f"{out}/scores").where(F.col("part") == part)
+        tables.append(curves.score_curves(scored, "probability").select(F.lit(part).alias("part"), "*"))
+        for name, area in (("area_under_roc", curves.area_under_roc), ("area_under_pr", curves.area_under_pr)):
+            areas.append((part, name, area(scored, "probability").first()["area"]))
+    spark.createDataFrame(areas, "part string, metric string, value double").write.parquet(f"{out}/areas")
+    return tables[0].unionByName(tables[1])
+
+
 def credit_genetic_feature_search(
     spark: SparkSession, base: str, seed: int = 0, generations: int = 100, population: int = 100, out: str | None = None
 ) -> DataFrame:
