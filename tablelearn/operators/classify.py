@@ -83,7 +83,7 @@ def score(model: Model, df: DataFrame, keep: list[str], features: str = "feature
 
 
 def save_model(model: Model, path: str) -> str:
-    model.write().overwrite().save(path)
+    model.write().save(path)
     return path
 
 

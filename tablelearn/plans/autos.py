@@ -64,11 +64,11 @@ def fuel_economy_cv_job(spark: SparkSession, base: str, out: str | None = None)
     """Cross-validate, refit the best setting on all training cars, predict test cars; writes scores and test RMSE."""
     out = out or scratch_path(spark, "fuel-economy")
     data, model, table = _cross_validate(spark, base)
-    table.write.mode("overwrite").parquet(f"{out}/cross_validation")
+    table.write.parquet(f"{out}/cross_validation")
     test = model.bestModel.transform(data.where(F.col("part") == "test"))
-    test.select("car_id", F.col("label").alias("mpg"), "prediction").write.mode("overwrite").parquet(f"{out}/predictions")
+    test.select("car_id", F.col("label").alias("mpg"), "prediction").write.parquet(f"{out}/predictions")
     written = spark.read.parquet(f"{out}/predictions")
-    regress.regression_metrics(written, "prediction", "mpg").select("n", "rmse").write.mode("overwrite").parquet(f"{out}/test_rmse")
+    regress.regression_metrics(written, "prediction", "mpg").select("n", "rmse").write.parquet(f"{out}/test_rmse")
     data.unpersist()
     return written
 

@@ -74,9 +74,9 @@ def bank_lines_parse(spark: SparkSession, base: str, out: str | None = None) ->
     """Writes typed calls (label 1.0 for ``no``), quarantined lines and dropped headers under ``out``."""
     out = out or scratch_path(spark, "bank-parse")
     typed, bad, headers = parse_bank_lines(read_table(spark, base, "bank_lines"))
-    headers.write.mode("overwrite").parquet(f"{out}/headers")
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
-    typed.write.mode("overwrite").parquet(f"{out}/typed")
+    headers.write.parquet(f"{out}/headers")
+    bad.write.parquet(f"{out}/quarantine")
+    typed.write.parquet(f"{out}/typed")
     return spark.read.parquet(f"{out}/typed")
 
 
@@ -214,9 +214,9 @@ def _probability_rows(spark: SparkSession, base: str, algorithm: str, out: str |
     out = out or scratch_path(spark, f"bank-{algorithm}")
     ex, scored = _scored(spark, base, algorithm)
     rows = scored.select("example_id", "label", F.col("score").alias("probability"), "prediction")
-    rows.write.mode("overwrite").parquet(f"{out}/predictions")
+    rows.write.parquet(f"{out}/predictions")
     written = spark.read.parquet(f"{out}/predictions")
-    curves.error_rate(written).write.mode("overwrite").parquet(f"{out}/error_rate")
+    curves.error_rate(written).write.parquet(f"{out}/error_rate")
     ex.unpersist()
     return written
 
@@ -271,17 +271,17 @@ def term_deposit_job(spark: SparkSession, base: str, out: str | None = None) ->
     out = out or scratch_path(spark, "term-deposit")
     lines = read_table(spark, base, "bank_lines")
     _, bad, _ = parse_bank_lines(lines)
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
+    bad.write.parquet(f"{out}/quarantine")
     ex = _examples(spark, base)
     model = classify.fit("svm", ex.where(F.col("part") == "train"))
     path = classify.save_model(model, f"{out}/model/svm")
     reloaded = classify.load_model("svm", path)
     scored = classify.score(reloaded, ex.where(F.col("part") == "test"), ["example_id", "label"])
-    scored.select("example_id", "label", "score").write.mode("overwrite").parquet(f"{out}/predictions")
+    scored.select("example_id", "label", "score").write.parquet(f"{out}/predictions")
     written = spark.read.parquet(f"{out}/predictions")
     auc = curves.area_under_roc(written, "score", "label").select(F.lit("area_under_roc").alias("metric"), F.col("area").alias("value"))
     err = written.agg(F.avg((F.when(F.col("score") > 0, 1.0).otherwise(0.0) != F.col("label")).cast("double")).alias("value"))
-    auc.unionByName(err.select(F.lit("error_rate").alias("metric"), "value")).write.mode("overwrite").parquet(f"{out}/metrics")
+    auc.unionByName(err.select(F.lit("error_rate").alias("metric"), "value")).write.parquet(f"{out}/metrics")
     ex.unpersist()
     return written
 
@@ -289,7 +289,7 @@ def term_deposit_job(spark: SparkSession, base: str, out: str | None = None) ->
 def train_and_save_models(spark: SparkSession, base: str, root: str, algorithms=("svm", "gbt", "forest", "tree")) -> dict[str, str]:
     """Trains each model on the training examples and saves it to its own path under ``root``."""
     parsed = _examples(spark, base)
-    parsed.write.mode("overwrite").parquet(f"{root}/examples")
+    parsed.write.parquet(f"{root}/examples")
     parsed.unpersist()
     ex = spark.read.parquet(f"{root}/examples").persist()
     train = ex.where(F.col("part") == "train")
@@ -299,7 +299,7 @@ def train_and_save_models(spark: SparkSession, base: str, root: str, algorithms=
         paths[algorithm] = classify.save_model(model, classify.model_path(root, algorithm))
         classify.score(model, ex, ["example_id", "label"]).select(
             F.lit(algorithm).alias("model"), "example_id", "label", F.col("score").alias("score_saved")
-        ).write.mode("overwrite").parquet(f"{root}/scores/{algorithm}")
+        ).write.parquet(f"{root}/scores/{algorithm}")
     ex.unpersist()
     return paths
 

@@ -69,8 +69,8 @@ def credit_lines_parse(spark: SparkSession, base: str, out: str | None = None) -
     """Writes the typed applications and the quarantined lines under ``out``; returns the typed table."""
     out = out or scratch_path(spark, "credit-parse")
     typed, bad = parse_credit_lines(read_table(spark, base, "credit_lines"))
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
-    typed.write.mode("overwrite").parquet(f"{out}/typed")
+    bad.write.parquet(f"{out}/quarantine")
+    typed.write.parquet(f"{out}/typed")
     return spark.read.parquet(f"{out}/typed")
 
 
@@ -158,9 +158,9 @@ def credit_approval_job(spark: SparkSession, base: str, out: str | None = None)
     out = out or scratch_path(spark, "credit-approval")
     lines = read_table(spark, base, "credit_lines")
     _, bad = parse_credit_lines(lines)
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
+    bad.write.parquet(f"{out}/quarantine")
     ex, models, best, table = _holdout(spark, base)
-    table.write.mode("overwrite").parquet(f"{out}/grid")
+    table.write.parquet(f"{out}/grid")
     model = models[best if best is not None else 0]
     test = ex.where(F.col("part") == "test")
     prob = _probability(model)
@@ -168,7 +168,7 @@ def credit_approval_job(spark: SparkSession, base: str, out: str | None = None)
         "example_id", "label", prob.alias("probability"),
         F.when(prob > 0.5, F.lit(1.0)).otherwise(F.lit(0.0)).alias("prediction"),
     )
-    pred.write.mode("overwrite").parquet(f"{out}/predictions")
+    pred.write.parquet(f"{out}/predictions")
     written = spark.read.parquet(f"{out}/predictions")
     metrics = (
         curves.log_loss(written, "probability").withColumn("metric", F.lit("test_log_loss"))
@@ -176,7 +176,7 @@ def credit_approval_job(spark: SparkSession, base: str, out: str | None = None)
         .unionByName(curves.area_under_roc(written, "probability").select(F.lit("area_under_roc").alias("metric"), F.col("area").alias("value")))
         .unionByName(curves.area_under_pr(written, "probability").select(F.lit("area_under_pr").alias("metric"), F.col("area").alias("value")))
     )
-    metrics.write.mode("overwrite").parquet(f"{out}/metrics")
+    metrics.write.parquet(f"{out}/metrics")
     ex.unpersist()
     return written
 
@@ -215,10 +215,10 @@ def credit_genetic_feature_search(
         bits = bits + F.when(F.col("features")[slot] != 0, F.lit(1 << k)).otherwise(F.lit(0)).cast("bigint")
     patterns = genetic.pattern_counts(ex, bits, F.col("label"))
     result = genetic.genetic_select(patterns, len(slots), population=population, generations=generations, seed=seed)
-    result.populations.write.mode("overwrite").parquet(f"{out}/populations")
+    result.populations.write.parquet(f"{out}/populations")
     history = spark.read.parquet(f"{out}/populations")
     full = genetic.search_history(history)
-    full.write.mode("overwrite").parquet(f"{out}/history")
+    full.write.parquet(f"{out}/history")
     return spark.read.parquet(f"{out}/history").select(
         F.col("generation").cast("int"), "min_fitness", "max_fitness", "mean_fitness", "best_fitness", _slot_numbers("best_mask").alias("best_mask")
     )

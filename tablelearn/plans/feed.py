@@ -25,8 +25,8 @@ def flight_records_validate(spark: SparkSession, base: str, out: str | None = No
     """Writes the validated feed and its quarantine under ``out``; returns the validated rows."""
     out = out or scratch_path(spark, "flight-validate")
     valid, bad = validate_feed(read_table(spark, base, "flight_records"))
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
-    valid.write.mode("overwrite").parquet(f"{out}/valid")
+    bad.write.parquet(f"{out}/quarantine")
+    valid.write.parquet(f"{out}/valid")
     return spark.read.parquet(f"{out}/valid").select(*FEED_COLUMNS)
 
 

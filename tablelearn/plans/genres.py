@@ -110,9 +110,9 @@ def genre_pca(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
 def _write_clusters(spark: SparkSession, out: str | None, label: str, assigned: DataFrame, model, rows: DataFrame, vec: str) -> DataFrame:
     """Writes assignments, centres and the within-cluster sum of squares; returns the assignments."""
     out = out or scratch_path(spark, label)
-    assigned.write.mode("overwrite").parquet(f"{out}/assignments")
-    cluster.centres_table(spark, model).write.mode("overwrite").parquet(f"{out}/centres")
-    cluster.cluster_cost(rows, vec, model.clusterCenters()).write.mode("overwrite").parquet(f"{out}/cost")
+    assigned.write.parquet(f"{out}/assignments")
+    cluster.centres_table(spark, model).write.parquet(f"{out}/centres")
+    cluster.cluster_cost(rows, vec, model.clusterCenters()).write.parquet(f"{out}/cost")
     return spark.read.parquet(f"{out}/assignments")
 
 
@@ -151,9 +151,9 @@ def _pic(spark: SparkSession, base: str) -> DataFrame:
 def genre_power_iteration_clusters(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Two-way power iteration clustering; writes each cluster's sorted members and size."""
     out = out or scratch_path(spark, "genre-pic")
-    _pic(spark, base).write.mode("overwrite").parquet(f"{out}/assignments")
+    _pic(spark, base).write.parquet(f"{out}/assignments")
     assigned = spark.read.parquet(f"{out}/assignments")
-    cluster.cluster_members(assigned, "i").orderBy("size", "cluster").write.mode("overwrite").parquet(f"{out}/members")
+    cluster.cluster_members(assigned, "i").orderBy("size", "cluster").write.parquet(f"{out}/members")
     return assigned
 
 
@@ -181,28 +181,28 @@ def genre_cluster_members(spark: SparkSession, base: str) -> DataFrame:
 def genre_similarity_job(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Pairs with exact, sampled and angular values; writes totals, overlap, error and clusters."""
     out = out or scratch_path(spark, "genre-similarity")
-    genre_totals(spark, base).write.mode("overwrite").parquet(f"{out}/genre_totals")
-    romance_drama_overlap(spark, base).write.mode("overwrite").parquet(f"{out}/romance_drama_overlap")
+    genre_totals(spark, base).write.parquet(f"{out}/genre_totals")
+    romance_drama_overlap(spark, base).write.parquet(f"{out}/romance_drama_overlap")
     exact = exact_pairs(spark, base).persist()
     approx = approx_pairs(spark, base).persist()
-    similarity.similarity_error(exact, approx).write.mode("overwrite").parquet(f"{out}/similarity_error")
+    similarity.similarity_error(exact, approx).write.parquet(f"{out}/similarity_error")
     pic = _pic(spark, base)
-    cluster.cluster_members(pic, "i").write.mode("overwrite").parquet(f"{out}/power_iteration_clusters")
+    cluster.cluster_members(pic, "i").write.parquet(f"{out}/power_iteration_clusters")
     rows = genre_rows(spark, base).persist()
     km, km_model = cluster.kmeans(rows, "i", "values", k=2, max_iter=20)
-    km.write.mode("overwrite").parquet(f"{out}/kmeans")
-    cluster.cluster_cost(rows, "values", km_model.clusterCenters()).write.mode("overwrite").parquet(f"{out}/kmeans_cost")
+    km.write.parquet(f"{out}/kmeans")
+    cluster.cluster_cost(rows, "values", km_model.clusterCenters()).write.parquet(f"{out}/kmeans_cost")
     pc = cluster.pca_components(rows, "values", 10)
     pkm, _ = cluster.kmeans(cluster.project(rows, "values", pc), "i", "projected", k=2, max_iter=20)
-    pkm.write.mode("overwrite").parquet(f"{out}/pca_kmeans")
+    pkm.write.parquet(f"{out}/pca_kmeans")
     bkm, bkm_model = cluster.bisecting_kmeans(rows, "i", "values", k=6)
-    bkm.write.mode("overwrite").parquet(f"{out}/bisecting_kmeans")
-    cluster.centres_table(spark, bkm_model).write.mode("overwrite").parquet(f"{out}/bisecting_centres")
-    cluster.cluster_cost(rows, "values", bkm_model.clusterCenters()).write.mode("overwrite").parquet(f"{out}/bisecting_cost")
+    bkm.write.parquet(f"{out}/bisecting_kmeans")
+    cluster.centres_table(spark, bkm_model).write.parquet(f"{out}/bisecting_centres")
+    cluster.cluster_cost(rows, "values", bkm_model.clusterCenters()).write.parquet(f"{out}/bisecting_cost")
     pairs = exact.join(approx, ["i", "j"], "left").select(
         "i", "j", F.col("similarity").alias("exact"), "approx", similarity.angular(F.col("similarity")).alias("angular")
     )
-    pairs.write.mode("overwrite").parquet(f"{out}/pairs")
+    pairs.write.parquet(f"{out}/pairs")
     return spark.read.parquet(f"{out}/pairs")
 
 

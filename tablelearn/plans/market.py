@@ -75,20 +75,20 @@ def market_direction_job(spark: SparkSession, base: str, out: str | None = None)
     """Test predictions; writes the model summary, curve tables, both areas and the volume series."""
     out = out or scratch_path(spark, "market-direction")
     ex, model = _fit(spark, base)
-    spark.createDataFrame(_summary_rows(model), "kind string, idx int, name string, value double").write.mode("overwrite").parquet(f"{out}/model")
+    spark.createDataFrame(_summary_rows(model), "kind string, idx int, name string, value double").write.parquet(f"{out}/model")
     test = model.transform(ex.where(F.col("part") == "test"))
     p = vector_to_array(F.col("probability"))[1]
     pred = test.select("row_id", "label", p.alias("probability"), F.when(p > 0.5, 1.0).otherwise(0.0).alias("prediction"))
-    pred.write.mode("overwrite").parquet(f"{out}/predictions")
+    pred.write.parquet(f"{out}/predictions")
     written = spark.read.parquet(f"{out}/predictions")
-    curves.threshold_metrics(written, "probability").write.mode("overwrite").parquet(f"{out}/thresholds")
-    curves.roc_curve(written, "probability").write.mode("overwrite").parquet(f"{out}/roc")
-    curves.pr_curve(written, "probability").write.mode("overwrite").parquet(f"{out}/pr")
+    curves.threshold_metrics(written, "probability").write.parquet(f"{out}/thresholds")
+    curves.roc_curve(written, "probability").write.parquet(f"{out}/roc")
+    curves.pr_curve(written, "probability").write.parquet(f"{out}/pr")
     areas = curves.area_under_roc(written, "probability").select(F.lit("area_under_roc").alias("metric"), F.col("area").alias("value")).unionByName(
         curves.area_under_pr(written, "probability").select(F.lit("area_under_pr").alias("metric"), F.col("area").alias("value"))
     )
-    areas.write.mode("overwrite").parquet(f"{out}/areas")
-    market_volume_series(spark, base).write.mode("overwrite").parquet(f"{out}/volume_series")
+    areas.write.parquet(f"{out}/areas")
+    market_volume_series(spark, base).write.parquet(f"{out}/volume_series")
     ex.unpersist()
     return written
 
