@@ -5,7 +5,7 @@ credit model is tuned over one, so the optimiser is written here as one
 distributed aggregation per iteration.  Several ``(step, reg)`` settings
 train together: each iteration computes every active setting's gradient in
 the same pass over the cached training rows, as NumPy matrix products
-inside each task (``mapInPandas``), summed across tasks by Spark.  Only the weight vectors
+inside each task (``mapInArrow``), summed across tasks by Spark.  Only the weight vectors
 (model-sized) live on the Spark driver.
 
 Iteration ``t`` does, with ``eta = step / sqrt(t)``:
@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
@@ -50,26 +50,22 @@ def linear_margin(features: Column, weights: Sequence[float], intercept: float)
 
 
 def _partial_gradients(weights: np.ndarray):
-    """Per-partition sums of ``(p - y) · [x, 1]`` for every weight row, with NumPy.
+    """Per-task sums of ``(p - y) · [x, 1]`` for every weight row.
 
-    The rows of a partition are stacked into one matrix, so each task does
-    one matrix product per Arrow batch instead of per-row expression work.
+    An Arrow batch of feature arrays is one flat buffer, read as a matrix
+    without copying or touching single rows.
     """
-    k = weights.shape[0]
+    k, width = weights.shape
 
     def run(batches):
         acc = np.zeros_like(weights)
-        n = 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            X = np.stack(pdf["x"].to_numpy())
-            y = pdf["y"].to_numpy(dtype=float)
+        for batch in batches:
+            X = batch.column("x").flatten().to_numpy().reshape(-1, width)
+            y = batch.column("y").to_numpy(zero_copy_only=False)
             with np.errstate(over="ignore"):
                 P = 1.0 / (1.0 + np.exp(-(X @ weights.T)))
             acc += (P - y[:, None]).T @ X
-            n += len(y)
-        yield pd.DataFrame({"g": np.arange(k, dtype=np.int32), "grad": [row.tolist() for row in acc], "n": np.full(k, n, dtype=np.int64)})
+        yield pa.RecordBatch.from_arrays([pa.array(range(k), pa.int32()), pa.array(acc.tolist(), pa.list_(pa.float64()))], names=["g", "grad"])
 
     return run
 
@@ -105,7 +101,7 @@ def fit_logistic_gd(
             if not active:
                 break
             W = np.array([np.append(models[i].weights, models[i].intercept) for i in active])
-            partials = data.mapInPandas(_partial_gradients(W), "g int, grad array<double>, n long")
+            partials = data.mapInArrow(_partial_gradients(W), "g int, grad array<double>")
             sums = partials.groupBy("g").agg(Summarizer.sum(array_to_vector("grad")).alias("s")).collect()
             grads = {r["g"]: r["s"].toArray() / n for r in sums}
             for pos, i in enumerate(active):
