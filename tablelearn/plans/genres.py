@@ -119,7 +119,9 @@ def _write_clusters(spark: SparkSession, out: str | None, label: str, assigned:
 def genre_kmeans(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     rows = genre_rows(spark, base).persist()
     assigned, model = cluster.kmeans(rows, "i", "values", k=2, max_iter=20)
-    return _write_clusters(spark, out, "genre-kmeans", assigned, model, rows, "values")
+    written = _write_clusters(spark, out, "genre-kmeans", assigned, model, rows, "values")
+    rows.unpersist()
+    return written
 
 
 def _projected_rows(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
@@ -137,7 +139,9 @@ def genre_pca_kmeans(spark: SparkSession, base: str, out: str | None = None) ->
 def genre_bisecting_kmeans(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     rows = genre_rows(spark, base).persist()
     assigned, model = cluster.bisecting_kmeans(rows, "i", "values", k=6)
-    return _write_clusters(spark, out, "genre-bisecting", assigned, model, rows, "values")
+    written = _write_clusters(spark, out, "genre-bisecting", assigned, model, rows, "values")
+    rows.unpersist()
+    return written
 
 
 def _pic(spark: SparkSession, base: str) -> DataFrame:
@@ -203,6 +207,8 @@ def genre_similarity_job(spark: SparkSession, base: str, out: str | None = None)
         "i", "j", F.col("similarity").alias("exact"), "approx", similarity.angular(F.col("similarity")).alias("angular")
     )
     pairs.write.parquet(f"{out}/pairs")
+    for cached in (exact, approx, rows):
+        cached.unpersist()
     return spark.read.parquet(f"{out}/pairs")
 
 
