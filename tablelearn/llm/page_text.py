@@ -3,7 +3,9 @@
 Markup is stripped into lines, one for each block-level element, and every line
 gets a length: 0 if it belongs to the page's furniture or is mostly links.
 Summed over a sliding window of lines, the lengths surge where the article
-begins and dive to nothing where it ends.  The text between is kept.
+begins and dive to nothing where it ends.  The text between is kept.  Lines in
+article elements weigh double, so a short article still makes a surge; teasers use
+these elements too, so they never decide alone.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from tablelearn.tables import read_table
 
 WINDOW = 3
 SURGE = 80
+ARTICLE_WEIGHT = 2
 #: Elements whose content is never text; one left open hides the rest of the page, as in a browser.
 UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|title|iframe|object|math)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>", re.I | re.S)
 TAG = re.compile(r"""<(/?)([a-zA-Z][\w:-]*+)((?:[^>"'<]++|"[^"<]*"|'[^'<]*'|["'])*+)>?""")
@@ -47,21 +50,21 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 TRACKED = (BLOCKS | FURNITURE | frozenset("span a label ins".split())) - LOOSE - VOID
 
 
-def page_lines(page: str) -> list[tuple[str, int, bool]]:
-    """Text of each line, its length without furniture and links, and whether an article element holds it."""
-    lines: list[tuple[str, int, bool]] = []
+def page_lines(page: str) -> list[tuple[str, int, int, bool]]:
+    """Text of each line, its length (0 for furniture and links), the number of the innermost article element around it or 0, and whether it is furniture."""
+    lines: list[tuple[str, int, int, bool]] = []
     parts: list[str] = []
-    open_: list[tuple[str, bool, bool, bool]] = []  # name, and whether in furniture, in an article, in a link
-    furniture = article = link = loose = False
-    linked = at = 0
+    open_: list[tuple[str, bool, int, bool]] = []  # name, and what held outside: in furniture, number of the article element, in a link
+    furniture = link = loose = False
+    article = articles = linked = at = 0
     page = UNSEEN.sub(" ", page)
 
     def end_line() -> None:
         nonlocal linked, loose
         text = SPACE.sub(" ", html.unescape("".join(parts))).strip()
         if text:
-            mostly_links = not article and 2 * linked > len(text)
-            lines.append((text, 0 if furniture or loose or mostly_links else len(text), article))
+            hidden = furniture or loose
+            lines.append((text, 0 if hidden or 2 * linked > len(text) else len(text), article, hidden))
         parts.clear()
         linked, loose = 0, False
 
@@ -98,7 +101,8 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
                     if name not in BLOCKS:
                         end_line()
                     furniture = True
-                article = article or name in ARTICLE
+                if name in ARTICLE:
+                    article = articles = articles + 1
                 link = link or name == "a"
         elif marked and name in LOOSE and name not in ("body", "html"):
             loose = True
@@ -110,14 +114,15 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
 def main_text(page: str | None) -> str:
     """The article of a page: its blocks in order, one per line, with single spaces inside.
 
-    Character references are decoded.  Where an article element holds text,
-    only its lines count.  Otherwise a stretch begins when the window's sum passes
-    80 characters and ends when it falls to 0; if none gets that far, the longest
-    stretch is the text.  A null page, or one without text, gives an empty string.
+    Character references are decoded.  A stretch begins with the first line that has
+    a length and ends when the window's sum falls to 0; it is text if the sum passed 80
+    characters on the way.  If none gets that far, the longest stretch is the text.
+    Lines of links, such as a linked title, stay if their article element holds text that
+    was chosen, or if the page has nothing else.  A null page, or one without text, gives
+    an empty string.
     """
     lines = page_lines(page or "")
-    inside = any(article and length for _, length, article in lines)
-    lengths = [length if article or not inside else 0 for _, length, article in lines]
+    lengths = [length * ARTICLE_WEIGHT if article else length for _, length, article, _ in lines]
     stretches: list[tuple[int, int, int, int]] = []  # total, highest window sum, first and last line
     start, total, peak = None, 0, 0
     for i, length in enumerate([*lengths, *[0] * WINDOW]):
@@ -132,9 +137,11 @@ def main_text(page: str | None) -> str:
             stretches.append((total, peak, start, i))
             start = None
     if not stretches:
-        return ""
-    kept = [s for s in stretches if inside or s[1] >= SURGE] or [max(stretches, key=lambda s: (s[0], -s[2]))]
-    return "\n".join(lines[i][0] for _, _, a, b in kept for i in range(a, min(b + 1, len(lines))) if lengths[i])
+        return "\n".join(text for text, _, article, hidden in lines if article and not hidden)
+    kept = [s for s in stretches if s[1] >= SURGE] or [max(stretches, key=lambda s: (s[0], -s[2]))]
+    chosen = {i for _, _, a, b in kept for i in range(a, min(b + 1, len(lines))) if lengths[i]}
+    articles = {lines[i][2] for i in chosen} - {0}
+    return "\n".join(text for i, (text, length, article, hidden) in enumerate(lines) if i in chosen or not (length or hidden) and article in articles)
 
 
 def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -22,6 +22,9 @@ PROSE = "A sentence that is long enough to look like the text of an article, and
     (f"<div class='cookie-notice'>{PROSE}</div><div><p>{PROSE}\n  More<br>of it.</p></div><div id=comments><p>{PROSE}</p></div>", f"{PROSE} More of it."),
     (f"<script>var a = '<p>no</p>';</script><!-- <p>no --><form><p>{PROSE}</form><main><p>Yes", "Yes"),
     ("<script>never closed <p>hidden", ""),
+    (f"<div><p>{PROSE}<p>{PROSE}</div>" + "<nav><p>Home</nav>" * 3 + "<article><h3><a href=/1>Latest post</a></h3><p>Soon.</article>" * 2, f"{PROSE}\n{PROSE}"),
+    (f"<article><h1><a href=/1>Title</a></h1><p>{PROSE}</article><article><a href=/2>Next</a></article>", f"Title\n{PROSE}"),
+    ("<article><a href=/1>Only a link</a></article>", "Only a link"),
 ])
 def test_main_text(page, text):
     assert main_text(page) == text
