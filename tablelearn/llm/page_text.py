@@ -39,6 +39,8 @@ FURNITURE_WORDS = frozenset(
     "newsletter notice notices overlay pager pagination popup promo promoted promotion recommended related replies reply respond search share "
     "sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+#: Those of them that name lists of comments or of other articles, where article elements are no sign of the page's own text.
+LISTING_WORDS = frozenset("comment comments disqus promo promoted recommended related replies reply sponsored".split())
 #: Elements that start a new line.
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 head "
@@ -50,23 +52,47 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 TRACKED = (BLOCKS | FURNITURE | frozenset("span a label ins".split())) - LOOSE - VOID
 
 
+def hidden_marks(marks: list[tuple[int, bool]], articles: set[int], sizes: list[int], total: int) -> list[bool]:
+    """Whether each marked element is furniture, given the mark around it and whether it lists comments or other articles.
+
+    A class often names a layout ("has-sidebar", "widget") and not what the element holds.
+    So an element with more than half of the page's text stays, if that is enough for a surge
+    or all there is: an advert can be longer than a very short article.  One with an article
+    element stays too, unless it is a listing.  Marked elements inside are judged by themselves.
+    """
+    sizes, articles = sizes[:], set(articles)
+    for i in range(len(marks) - 1, 0, -1):
+        outer, listing = marks[i]
+        sizes[outer] += sizes[i]
+        if i in articles and not listing:
+            articles.add(outer)
+    hidden = [False] * len(marks)
+    for i in range(1, len(marks)):
+        outer, listing = marks[i]
+        most = 2 * sizes[i] > total and (sizes[i] >= SURGE or sizes[i] == total)
+        hidden[i] = hidden[outer] or not (most or i in articles and not listing)
+    return hidden
+
+
 def page_lines(page: str) -> list[tuple[str, int, int, bool]]:
     """Text of each line, its length (0 for furniture and links), the number of the innermost article element around it or 0, and whether it is furniture."""
-    lines: list[tuple[str, int, int, bool]] = []
+    lines: list[tuple[str, int, int, bool, int]] = []
     parts: list[str] = []
-    open_: list[tuple[str, bool, int, bool]] = []  # name, and what held outside: in furniture, number of the article element, in a link
+    open_: list[tuple[str, bool, int, bool, int]] = []  # name, and what held outside: in furniture, number of the article element, in a link, mark
+    marks = [(0, False)]  # elements marked by a word: the mark around each, and whether it is a listing; 0 is the page
+    marked_articles: set[int] = set()
     furniture = link = loose = False
-    article = articles = linked = at = 0
+    article = articles = linked = at = mark = line_mark = 0
     page = UNSEEN.sub(" ", page)
 
     def end_line() -> None:
-        nonlocal linked, loose
+        nonlocal linked, loose, line_mark
         text = SPACE.sub(" ", html.unescape("".join(parts))).strip()
         if text:
             hidden = furniture or loose
-            lines.append((text, 0 if hidden or 2 * linked > len(text) else len(text), article, hidden))
+            lines.append((text, 0 if hidden or 2 * linked > len(text) else len(text), article, hidden, line_mark or mark))
         parts.clear()
-        linked, loose = 0, False
+        linked, loose, line_mark = 0, False, 0
 
     for tag in TAG.finditer(page):
         if tag.start() > at:
@@ -83,32 +109,47 @@ def page_lines(page: str) -> list[tuple[str, int, int, bool]]:
         if closing:
             at_name = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == name), None)
             if at_name is not None:
-                if furniture and not open_[at_name][1]:
+                if furniture != open_[at_name][1] or mark != open_[at_name][4]:
                     end_line()
-                _, furniture, article, link = open_[at_name]
+                _, furniture, article, link, mark = open_[at_name]
                 del open_[at_name:]
             continue
         if name in VOID:
             continue
-        marked = False
+        words, unseen = frozenset(), False
         if attributes:
-            words = {w.lower() for m in MARKS.finditer(attributes) for w in WORDS.findall(m[1] or m[2] or m[3] or "")}
-            marked = not FURNITURE_WORDS.isdisjoint(words) or HIDDEN.search(attributes) is not None
+            words = FURNITURE_WORDS.intersection(w.lower() for m in MARKS.finditer(attributes) for w in WORDS.findall(m[1] or m[2] or m[3] or ""))
+            unseen = HIDDEN.search(attributes) is not None
         if name in TRACKED:
             if not attributes.endswith("/"):
-                open_.append((name, furniture, article, link))
-                if (marked or name in FURNITURE and not (name == "header" and article)) and not furniture:
-                    if name not in BLOCKS:
+                open_.append((name, furniture, article, link, mark))
+                if not furniture:
+                    plain = name in FURNITURE and not (name == "header" and article)
+                    if (words or unseen or plain) and name not in BLOCKS:
                         end_line()
-                    furniture = True
+                    if unseen or plain:
+                        furniture = True
+                    elif words:
+                        marks.append((mark, not LISTING_WORDS.isdisjoint(words)))
+                        mark = len(marks) - 1
                 if name in ARTICLE:
                     article = articles = articles + 1
+                    if not furniture:
+                        marked_articles.add(mark)
                 link = link or name == "a"
-        elif marked and name in LOOSE and name not in ("body", "html"):
-            loose = True
+        elif name in LOOSE and name not in ("body", "html"):
+            if unseen:
+                loose = True
+            elif words and not furniture:
+                marks.append((mark, not LISTING_WORDS.isdisjoint(words)))
+                line_mark = len(marks) - 1
     parts.append(page[at:])
     end_line()
-    return lines
+    sizes = [0] * len(marks)
+    for _, length, _, _, i in lines:
+        sizes[i] += length
+    away = hidden_marks(marks, marked_articles, sizes, sum(sizes))
+    return [(text, 0 if away[i] else length, number, hidden or away[i]) for text, length, number, hidden, i in lines]
 
 
 def main_text(page: str | None) -> str:

@@ -25,6 +25,12 @@ PROSE = "A sentence that is long enough to look like the text of an article, and
     (f"<div><p>{PROSE}<p>{PROSE}</div>" + "<nav><p>Home</nav>" * 3 + "<article><h3><a href=/1>Latest post</a></h3><p>Soon.</article>" * 2, f"{PROSE}\n{PROSE}"),
     (f"<article><h1><a href=/1>Title</a></h1><p>{PROSE}</article><article><a href=/2>Next</a></article>", f"Title\n{PROSE}"),
     ("<article><a href=/1>Only a link</a></article>", "Only a link"),
+    *((f"<div {mark}><div><h1>Title</h1><p>{PROSE}</p></div></div><div class=ad>Buy this.</div>", f"Title\n{PROSE}")
+      for mark in ("class='elementor-widget text'", "class='widget Blog'", "id=page class=has-sidebar", "class=share")),
+    (f"<div class=widget><article><p>{PROSE}</article></div><div><p>{PROSE * 2}</div>", f"{PROSE}\n{PROSE * 2}"),
+    (f"<p class=share-text>{PROSE}", PROSE),
+    ("<div class=ad>An advert longer than the text.</div><article><p>Short.</article>", "Short."),
+    (f"<article><p>{PROSE}</article><div id=comments>" + f"<article class=comment-body><p>{PROSE}</article>" * 3 + "</div>", PROSE),
 ])
 def test_main_text(page, text):
     assert main_text(page) == text
