@@ -12,6 +12,7 @@ hot keys nor lists of all pairs arise.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -38,6 +39,10 @@ LOWER[48:58] = np.arange(48, 58)
 LOWER[65:91] = np.arange(97, 123)
 LOWER[97:123] = np.arange(97, 123)
 LOWER[128:] = np.arange(128, 256)
+#: Scripts written without spaces between words, by the start of their characters' Unicode names.
+UNSPACED = ("CJK ", "HIRAGANA ", "KATAKANA ", "HALFWIDTH KATAKANA ", "BOPOMOFO ", "YI ", "TANGUT ", "NUSHU ", "THAI ", "LAO ", "KHMER ", "MYANMAR ", "TAI ", "NEW TAI ", "JAVANESE ", "BALINESE ")
+#: What a character is to a word: between words, a part, a word of its own, or a mark on such a word.
+BETWEEN, PART, OWN, MARK = range(4)
 
 
 def prefix_depth(threshold: float, trees: int, full_depth: int, target: float) -> int:
@@ -56,23 +61,62 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.concatenate([one, np.cumprod(np.full(size, base, np.uint64))]) for base in (RADIX, inverse))
 
 
+@lru_cache(maxsize=1)
+def character_kinds() -> np.ndarray:
+    """The kind of every non-ASCII character, by code point."""
+    kinds = np.full(0x110000, PART, np.uint8)
+    for code in range(128, 0x32400):
+        char = chr(code)
+        category = unicodedata.category(char)
+        if category[0] in "PZ" or char in "\x85\u200b\ufeff":
+            kinds[code] = BETWEEN
+        elif category[0] in "LM" and unicodedata.name(char, "").startswith(UNSPACED):
+            kinds[code] = MARK if category[0] == "M" else OWN
+    return kinds
+
+
+def mark_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which bytes lie in a word, and which start one although the byte before lies in a word too."""
+    inside, split = LOWER[data] > 0, np.zeros(len(data), bool)
+    lead = np.flatnonzero(data >= 0xC0)
+    if not len(lead):
+        return inside, split
+    first = data[lead].astype(np.int32)
+    size = 2 + (first >= 0xE0) + (first >= 0xF0)
+    code = first & (0x7F >> size)
+    for k in range(1, 4):
+        more = size > k
+        code[more] = code[more] << 6 | data[lead[more] + k] & 0x3F
+    kind = character_kinds()[code]
+    for k in range(4):
+        inside[lead[(kind == BETWEEN) & (size > k)] + k] = False
+    split[lead[kind == OWN]] = True
+    after = (lead + size)[kind >= OWN]
+    after = after[after < len(data)]
+    marks = np.zeros(len(data), bool)
+    marks[lead[kind == MARK]] = True
+    split[after[~marks[after]]] = True
+    return inside, split
+
+
 def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word and each text's first word (n + 1 offsets).
 
-    Words are runs of letters and digits, with A-Z lower-cased; all non-ASCII
-    characters count as letters.
+    Words are runs of letters and digits, with A-Z lower-cased, between spaces and
+    punctuation of any script; other non-ASCII symbols count as letters.  In scripts
+    without spaces, such as Chinese, Japanese or Thai, every letter is a word, with its marks.
     """
     data, starts = flat_bytes(texts)
     size = 1 << max(22, int(len(data)).bit_length())
     up, down = _powers(size)
     lower = LOWER[data]
-    inside = lower > 0
+    inside, split = mark_words(data)
     before = np.concatenate([[False], inside[:-1]]) if len(data) else inside
-    first = inside & ~before
+    first = inside & (~before | split)
     own = starts[:-1][starts[:-1] < len(data)]
     first[own] = inside[own]
     begin = np.flatnonzero(first)
-    last = inside & ~np.concatenate([inside[1:], [False]]) if len(data) else inside
+    last = inside & ~np.concatenate([(inside & ~first)[1:], [False]]) if len(data) else inside
     ends = starts[1:][starts[1:] > 0] - 1
     last[ends] = inside[ends]
     end = np.flatnonzero(last) + 1

@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tablelearn.llm import exact_copies, language, mixing, near_copies, pieces, sharding
@@ -65,6 +66,23 @@ def test_block_names_tell_long_texts_apart(spark):
     assert {r.doc_id: r.keep_id for r in got} == {0: 1, 1: 1, 2: 2, 3: 3, 4: 4, 5: 5, 6: 6}
 
 
+@pytest.mark.parametrize("text, words", [
+    ("Don’t stop—now…\u3000OK\u00a0é ß", ["don", "t", "stop", "now", "ok", "é", "ß"]), ("「日本語」、ABC語def。x", ["日", "本", "語", "abc", "語", "def", "x"]),
+    ("กินabc", ["กิ", "น", "abc"]), ("한국어 текст, 𠀀𠀁 😀", ["한국어", "текст", "𠀀", "𠀁", "😀"]), ("", []), ("。", []),
+])
+def test_words_of_any_script(text, words):
+    hashes, starts = near_copies.hash_words(pa.array(["日", text, "a"]))
+    each, _ = near_copies.hash_words(pa.array(["日", *words, "a"]))
+    assert hashes.tolist() == each.tolist() and starts.tolist() == [0, 1, 1 + len(words), 2 + len(words)]
+
+
+def test_near_copies_without_spaces_are_linked(spark):
+    text = "".join(chr(0x4E00 + random.Random(9).randrange(3000) + i) for i in range(200))
+    rows = [(1, text), (2, text[:100] + "変" + text[101:]), (3, text[::-1])]
+    got = near_copies.near_groups(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: (r.class_id, r.links) for r in got} == {1: (1, 1), 2: (1, 1), 3: (3, 0)}
+
+
 def plain_near_groups(rows, threshold=0.8):
     sets = []
     for _, text, *_ in rows:
@@ -188,8 +206,6 @@ def test_pieces_decode_to_the_exact_text(odd_documents, vocabulary):
 
 
 def test_drawn_paths_have_their_exact_odds(vocabulary):
-    import pyarrow as pa
-
     n = 40_000
     ids = pieces.encode(pa.array(["abc"] * n), np.arange(n, dtype=np.int64), vocabulary, pieces._slots(vocabulary.hashes)).to_pylist()
     weight = {int(i): w / np.exp(pieces.LENGTH_BONUS * len(vocabulary.pieces[i])) for i, w in zip(vocabulary.ids, vocabulary.weights) if i >= 0}
