@@ -28,8 +28,8 @@ from tablelearn.llm.arrow_text import flat_bytes, mix64, slices
 from tablelearn.tables import read_table
 
 MODEL = "piece_bpe_32k.model"
-LONGEST_PIECE = 16
-LONGEST_WORD = 32
+#: Longer words are cut where no piece could lie across, and their sums are rescaled.
+LONG_WORD = 32
 LENGTH_BONUS = 5.0
 SPACE = "▁".encode()
 RADIX = 0x9E3779B97F4A7C15
@@ -46,6 +46,7 @@ class Vocabulary:
     weights: np.ndarray
     byte_ids: np.ndarray
     byte_weight: float
+    longest: int
 
 
 def load_vocabulary(path: str, smoothing: float = 1.0) -> Vocabulary:
@@ -54,8 +55,8 @@ def load_vocabulary(path: str, smoothing: float = 1.0) -> Vocabulary:
     A unigram model's scores are log-probabilities.  A BPE model's scores are
     negative merge ranks, which Zipf's law turns into log-probabilities.
     ``smoothing``, from 0 to 1.5, multiplies them: 0 draws all segmentations alike, more
-    favours likely ones.  Pieces over 16 bytes, or with a space after
-    another character, are decoded but never drawn.
+    favours likely ones.  Pieces with a space after another character are decoded
+    but never drawn.
     """
     if not 0 <= smoothing <= 1.5:
         raise ValueError("smoothing must be from 0 to 1.5")
@@ -66,7 +67,7 @@ def load_vocabulary(path: str, smoothing: float = 1.0) -> Vocabulary:
         if model.is_byte(i):
             piece = bytes([int(piece[3:5], 16)])
             byte_ids[piece[0]] = i
-        elif 0 < len(piece) <= LONGEST_PIECE and b" " not in piece.lstrip(b" "):
+        elif piece and b" " not in piece.lstrip(b" "):
             drawn[piece] = i
         pieces.append(piece)
     if len(byte_ids) < 256:
@@ -87,6 +88,7 @@ def load_vocabulary(path: str, smoothing: float = 1.0) -> Vocabulary:
     return Vocabulary(
         pieces, np.array(list(table), np.uint64), np.array([i for i, _ in table.values()], np.int32),
         np.array([w for _, w in table.values()]), np.array([byte_ids[b] for b in range(256)], np.int32), weight(min(scores.values()) - 2, 1),
+        max(map(len, drawn)),
     )
 
 
@@ -114,21 +116,44 @@ def _find(table: np.ndarray, hashes: np.ndarray, wanted: np.ndarray) -> np.ndarr
     return out
 
 
-def _words(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Where words start: at a text's start and at a space after another character; longer words are cut after 32 bytes."""
+def _find_pieces(data: np.ndarray, room: np.ndarray, vocabulary: Vocabulary, table: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+    """For each length, where pieces start and their numbers; ``room`` is how many bytes the word has from each place on."""
+    at, hashes = np.arange(len(data), dtype=np.int32), np.zeros(len(data), np.uint64)
+    for length in range(1, vocabulary.longest + 1):
+        inside = room[at] >= length
+        at, hashes = at[inside], hashes[inside]
+        hashes = (hashes + data[at + (length - 1)] + np.uint64(1)) * np.uint64(RADIX)
+        number = _find(table, vocabulary.hashes, hashes)
+        hit = number >= 0
+        at, hashes, number = at[hit], hashes[hit], number[hit]
+        piece = vocabulary.ids[number] >= 0
+        yield at[piece], length, number[piece]
+
+
+def _room(starts: np.ndarray) -> np.ndarray:
+    """Bytes from each place to the end of its word."""
+    return np.repeat(starts[1:], np.diff(starts)) - np.arange(starts[-1])
+
+
+def _words(data: np.ndarray, starts: np.ndarray, vocabulary: Vocabulary, table: np.ndarray) -> np.ndarray:
+    """Where words start: at a text's start and at a space after another character.
+
+    Long words are also cut wherever no piece lies across, which changes no odds.
+    """
     space = data == 32
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = space[1:] & ~space[:-1]
     cut[starts] = True
     begin = np.flatnonzero(cut)
     size = np.diff(begin)
-    long = np.flatnonzero(size > LONGEST_WORD)
-    if len(long):
-        # step 29, so that moving back to the start of a character never makes a word too long
-        more = np.concatenate([np.arange(begin[i] + LONGEST_WORD - 3, begin[i + 1], LONGEST_WORD - 3) for i in long])
-        for _ in range(3):
-            more = more - ((data[more] & 0xC0) == 0x80)
-        cut[more] = True
+    long = size > LONG_WORD
+    if long.any():
+        where = np.flatnonzero(np.repeat(long, size))
+        across = np.zeros(len(where) + 1, np.int32)
+        for start, length, _ in _find_pieces(data[where], _room(np.concatenate([[0], np.cumsum(size[long])])), vocabulary, table):
+            across[start + 1] += 1
+            across[start + length] -= 1
+        cut[where[np.cumsum(across[:-1]) == 0]] = True
         begin = np.flatnonzero(cut)
     return begin
 
@@ -146,27 +171,20 @@ class Lattice:
 
 
 def build_lattice(data: np.ndarray, starts: np.ndarray, vocabulary: Vocabulary, table: np.ndarray) -> Lattice:
-    """Forward pass over words, longest first: ``shares`` is the weight of all paths through an arc, ``total`` of those to a node."""
+    """Forward pass over words, longest first: ``shares`` is the weight of all paths through an arc, ``total`` of those to a node.
+
+    In long words, both are divided by a power of two for each node, so that they stay in range.
+    """
     count, size = len(starts) - 1, np.diff(starts)
     word = np.repeat(np.arange(count, dtype=np.int32), size)
     place = np.arange(len(data), dtype=np.int32) - np.repeat(starts[:-1], size).astype(np.int32)
-    room = np.repeat(size, size).astype(np.int32) - place
     active = np.searchsorted(-size, -np.arange(size.max(initial=0) + 1), "right")
     levels = np.concatenate([[0], np.cumsum(active)]).astype(np.int32)
 
-    at, hashes, found = np.arange(len(data), dtype=np.int32), np.zeros(len(data), np.uint64), []
+    found = []
     covered = np.zeros(len(data), bool)
-    for length in range(1, LONGEST_PIECE + 1):
-        inside = room[at] >= length
-        at, hashes = at[inside], hashes[inside]
-        hashes = (hashes + data[at + (length - 1)] + np.uint64(1)) * np.uint64(RADIX)
-        number = _find(table, vocabulary.hashes, hashes)
-        hit = number >= 0
-        at, hashes, number = at[hit], hashes[hit], number[hit]
-        ids = vocabulary.ids[number]
-        piece = ids >= 0
-        start = at[piece]
-        found.append((start, length, ids[piece], vocabulary.weights[number[piece]]))
+    for start, length, number in _find_pieces(data, _room(starts), vocabulary, table):
+        found.append((start, length, vocabulary.ids[number], vocabulary.weights[number]))
         if length <= 4:
             # where a piece covers just one character, the pieces for its bytes are not needed
             one = start[_char_bytes(data[start]) == length]
@@ -189,12 +207,23 @@ def build_lattice(data: np.ndarray, starts: np.ndarray, vocabulary: Vocabulary,
 
     total = np.zeros(levels[-1])
     total[:count] = 1
-    for low, high in zip(levels[1:-1], levels[2:]):
+    power = np.zeros(levels[-1] if len(levels) > LONG_WORD + 2 else 0, np.int64)  # of two, by which a node's sums are divided
+    for level, (low, high) in enumerate(zip(levels[1:-1], levels[2:]), 1):
         here = slice(arcs[low], arcs[high])
         shares[here] *= total[source[here]]
-        reached = low + np.flatnonzero(np.diff(arcs[low : high + 1]))
-        if len(reached):
-            total[reached] = np.add.reduceat(shares[here], arcs[reached] - arcs[low])
+        number = np.diff(arcs[low : high + 1])
+        reached = np.flatnonzero(number)
+        if not len(reached):
+            continue
+        first = arcs[low + reached] - arcs[low]
+        if level > LONG_WORD:
+            own = power[source[here]]
+            most = np.maximum.reduceat(own, first)
+            shares[here] = np.ldexp(shares[here], own - np.repeat(most, number[reached]))
+            shift = np.frexp(np.add.reduceat(shares[here], first))[1]
+            shares[here] = np.ldexp(shares[here], -np.repeat(shift, number[reached]))
+            power[low + reached] = most + shift
+        total[low + reached] = np.add.reduceat(shares[here], first)
     return Lattice(levels, arcs, source, ids, shares, total)
 
 
@@ -241,7 +270,7 @@ def encode(texts: pa.Array, keys: np.ndarray, vocabulary: Vocabulary, table: np.
     data, starts = flat_bytes(given)
     if not len(data):
         return pa.array([None if x is None else [] for x in texts.to_pylist()], pa.list_(pa.int32()))
-    begin = _words(data, starts)
+    begin = _words(data, starts, vocabulary, table)
     raw = pa.py_buffer(np.ascontiguousarray(data))
     words = pa.Array.from_buffers(pa.binary(), len(begin) - 1, [None, pa.py_buffer(begin.astype(np.int32)), raw]).dictionary_encode()
     longest_first = np.argsort(-pc.binary_length(words.dictionary).to_numpy(), kind="stable")

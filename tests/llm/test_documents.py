@@ -225,6 +225,26 @@ def test_drawn_paths_have_their_exact_odds(vocabulary):
     assert all(abs(seen[path] / n - w / total) < 0.012 for path, w in odds.items())
 
 
+def test_long_words_are_cut_with_their_exact_odds(vocabulary):
+    n, word = 10_000, b" " + b"internationalization" * 4
+    ids = pieces.encode(pa.array([word[1:].decode()] * n), np.arange(n, dtype=np.int64), vocabulary, pieces._slots(vocabulary.hashes)).to_pylist()
+    weight = {vocabulary.pieces[i]: w for i, w in zip(vocabulary.ids, vocabulary.weights) if i >= 0}
+    before, after = [1.0], [1.0]  # weight of all paths from the start to a place, and from there to the end
+    for k in range(1, len(word) + 1):
+        before.append(sum(before[j] * weight.get(word[j:k], 0) for j in range(k)))
+        after.append(sum(after[j] * weight.get(word[len(word) - k : len(word) - j], 0) for j in range(k)))
+    cuts = Counter(int(k) for x in ids for k in np.cumsum([len(vocabulary.pieces[i]) for i in x]))
+    assert all(abs(cuts[k] / n - before[k] * after[len(word) - k] / before[-1]) < 0.025 for k in range(1, len(word) + 1))
+
+
+def test_the_longest_pieces_are_drawn(vocabulary):
+    number = max((i for i in vocabulary.ids if i >= 0), key=lambda i: len(vocabulary.pieces[i]))
+    assert len(vocabulary.pieces[number]) == vocabulary.longest > 16
+    texts = pa.array([vocabulary.pieces[number].decode().removeprefix(" ")] * 1000)
+    ids = pieces.encode(texts, np.arange(1000, dtype=np.int64), vocabulary, pieces._slots(vocabulary.hashes))
+    assert number in ids.values.to_pylist()
+
+
 def test_empty_tables_give_empty_results(no_documents, vocabulary):
     results = [
         exact_copies.exact_groups(no_documents), near_copies.near_groups(no_documents), language.identify_languages(no_documents),
