@@ -1,9 +1,8 @@
-"""Near duplicates: a Jaccard join on five-word shingles through a MinHash LSH forest.
+"""Near duplicates: a Jaccard join on five-word shingles through banded MinHash.
 
-Each tree of the forest is a trie of MinHash signatures, and two texts that
-share a long enough prefix in any tree are candidates.  The prefixes start at
-full depth and are shortened until a pair at the similarity threshold is found
-with the target probability.  With 30 trees that leaves seven levels, so texts that
+Two texts whose MinHash signatures agree in a whole band are candidates.  All bands
+have the same length, the longest with which a pair at the similarity threshold is
+found with the target probability: seven values with 30 bands, so texts that
 share only a passage rarely meet, and candidate groups stay close to real ones.  Candidates are gathered into connected groups, and
 inside a group every pair is verified on the exact shingle sets.  Equal texts are
 one node from the start, and large groups are verified block by block, so neither
