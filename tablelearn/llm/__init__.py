@@ -5,5 +5,7 @@ Parquet tables: language identification (``language``), exact and near
 duplicates (``exact_copies``, ``near_copies``), source mixing (``mixing``),
 sharding (``sharding``), sampled tokenization (``pieces``), main text of web
 pages (``page_text``), exact vector search (``vector_search``), dated URL
-lists (``url_lists``) and token-file counts (``token_files``).
+lists (``url_lists``), token-file counts (``token_files``), Merkle manifests
+(``manifest``), packed token sequences (``packing``) and fill-in-the-middle texts
+(``fill_middle``).
 """
