@@ -11,7 +11,8 @@ own count, so areas are plain sums with no ``lag`` window.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelearn.operators.running import running_totals
@@ -160,3 +161,36 @@ def summary_metrics(df: DataFrame, score: str = "score", label: str = "label", p
     named = lambda frame, name: frame.toDF("value").select(F.lit(name).alias("metric"), "value")
     areas = named(area_under_roc(df, score, label), "area_under_roc").unionByName(named(area_under_pr(df, score, label), "area_under_pr"))
     return named(error_rate(df, prediction, label), "error_rate").unionByName(areas)
+
+
+def binned_curve(df: DataFrame, score: str = "score", label: str = "label", bins: int = 1000) -> DataFrame:
+    """Precision, recall and false positive rate at no more than ``bins`` thresholds, each exact over all rows.
+
+    Thresholds are scores that occur: all of them if there are few enough, else the least, the greatest and
+    approximate quantiles, so few rows lie between two neighbours.  Columns: point (by descending threshold),
+    threshold, tp, fp, precision, recall, fpr.  Rows without a score are left out.  Each task sends one count per threshold.
+    """
+    scored = df.select(F.col(score).cast("double").alias("s"), F.col(label).cast("double").alias("l")).where("s is not null")
+    held = [r["s"] for r in scored.select("s").distinct().limit(bins + 1).collect()]
+    if len(held) > bins:
+        cuts = bins // 2
+        quantiles = F.percentile_approx("s", [i / cuts for i in range(cuts + 1)], 100 * cuts)
+        least, greatest, inner = scored.agg(F.min("s"), F.max("s"), quantiles).first()
+        held = [least, greatest, *inner]
+    thresholds = sorted(set(held))
+    spark = df.sparkSession
+    names = spark.createDataFrame([(float(i), t, len(thresholds) - 1 - i) for i, t in enumerate(thresholds)], "bin double, threshold double, point bigint")
+    if len(thresholds) > 1:
+        binned = Bucketizer(splits=[*thresholds, float("inf")], inputCol="s", outputCol="bin").transform(scored)
+    else:
+        binned = scored.withColumn("bin", F.lit(0.0))
+    counts = binned.groupBy("bin").agg(F.count_if(F.col("l") == 1).alias("pos"), F.count_if(F.col("l") != 1).alias("neg"))
+    upto = Window.orderBy("point").rowsBetween(Window.unboundedPreceding, Window.currentRow)  # one row per threshold
+    every = Window.orderBy("point").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = names.join(counts, "bin").select(
+        "point", "threshold", F.sum("pos").over(upto).alias("tp"), F.sum("neg").over(upto).alias("fp"), F.sum("pos").over(every).alias("p"), F.sum("neg").over(every).alias("n")
+    )
+    return totals.select(
+        "point", "threshold", "tp", "fp", (F.col("tp") / (F.col("tp") + F.col("fp"))).alias("precision"),
+        _ratio(F.col("tp"), F.col("p")).alias("recall"), _ratio(F.col("fp"), F.col("n")).alias("fpr"),
+    )

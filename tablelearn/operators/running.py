@@ -98,3 +98,22 @@ def with_ordinal(
 def feature_series(df: DataFrame, col: str, order: Sequence[str]) -> DataFrame:
     """``(ordinal, value)`` points of one column in a total order, for charting."""
     return with_ordinal(df.select(*order, F.col(col).alias("value")), list(order), "ordinal").select("ordinal", "value")
+
+
+def thinned_series(df: DataFrame, order: Sequence[str], value: str, buckets: int = 500) -> DataFrame:
+    """A series cut to at most four points a bucket, without losing a peak: adds ``ordinal`` and ``bucket``.
+
+    The rows, in the total order given, are cut into ``buckets`` of equal length.  Of each, the first, the last, the lowest and the highest
+    value stay, the earlier one among equals.  Only these four travel, so a series of any length can be charted.
+    """
+    columns = df.columns
+    n = df.count()
+    at = with_ordinal(df, order).withColumn("bucket", F.expr(f"cast(ordinal * {buckets} div {max(n, 1)} as int)"))
+    row = F.struct("ordinal", *columns)
+    early = (-F.col("ordinal")).alias("early")
+    ends = at.groupBy("bucket").agg(
+        F.min(row).alias("first"), F.max(row).alias("last"),
+        F.min(F.struct(value, "ordinal", row.alias("row")))["row"].alias("lowest"), F.max(F.struct(value, early, row.alias("row")))["row"].alias("highest"),
+    )
+    kept = F.explode(F.array_distinct(F.array("first", "last", "lowest", "highest")))
+    return ends.select("bucket", kept.alias("r")).select("r.ordinal", "bucket", *[F.col(f"r.{c}") for c in columns])

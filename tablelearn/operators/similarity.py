@@ -19,11 +19,16 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.functions.keyed import keyed_uniform
 
+#: Rows of a table that one block product covers.
+ROW_TILE = 1024
+
 
 def column_norms(df: DataFrame, cols: Sequence[str]) -> list[float]:
     row = df.agg(*[F.sqrt(F.sum(F.col(c).cast("double") * F.col(c).cast("double"))).alias(f"n{k}") for k, c in enumerate(cols)]).first()
@@ -84,6 +89,63 @@ def column_similarity_approx(
     return out.select(F.col("i").cast("int"), F.col("j").cast("int"), F.col("value").alias("approx"))
 
 
+def _block_similarity(entries: pd.DataFrame) -> pd.DataFrame:
+    """Sums over the rows at hand for all pairs of columns of two blocks: shared rows, products and sampled products."""
+    low, high = entries["low"].iloc[0], entries["high"].iloc[0]
+    row = pd.factorize(entries["row"])[0]
+    sides = []
+    for block in (low, high):
+        own = (entries["block"] == block).to_numpy()
+        codes, names = pd.factorize(entries["col"].to_numpy()[own], sort=True)
+        sides.append((row[own], codes, names, [entries[c].to_numpy()[own] for c in ("value", "scaled")]))
+    shape = len(sides[0][2]), len(sides[1][2])
+    shared, exact, approx = np.zeros(shape), np.zeros(shape), np.zeros(shape)
+    for first in range(0, int(row.max()) + 1, ROW_TILE):
+        tiles = []
+        for rows, codes, names, values in sides:
+            here = (rows >= first) & (rows < first + ROW_TILE)
+            matrices = np.zeros((3, len(names), ROW_TILE))
+            for matrix, value in zip(matrices, [1.0, *(v[here] for v in values)]):
+                matrix[codes[here], rows[here] - first] = value
+            tiles.append(matrices)
+        for total, a, b in zip((shared, exact, approx), *tiles):
+            total += a @ b.T
+    names = [side[2] for side in sides]
+    a, b = np.nonzero(np.triu(shared, 1) if low == high else shared)
+    first, second = names[0][a], names[1][b]
+    turned = first > second
+    return pd.DataFrame({
+        "col_a": np.where(turned, second, first), "col_b": np.where(turned, first, second),
+        "shared": shared[a, b].round().astype(np.int64), "exact": exact[a, b], "approx": approx[a, b],
+    })
+
+
+def entry_similarity(entries: DataFrame, threshold: float = 0.1, seed: str = "0", block: int = 1024, most: int = 1 << 21) -> DataFrame:
+    """Exact and sampled cosine of all pairs of columns that share a row, for any number of columns.
+
+    ``entries`` are the non-zero ``row, col, value`` of the table, each place once; ``col`` is text.  Returns
+    ``col_a, col_b`` (a first), ``shared`` (rows both have), ``exact`` and ``approx``, null if the sample drops the pair.
+    Columns are dealt into blocks of about ``block``, and each pair of blocks is one matrix product, so a
+    row that nearly all columns have costs no list of pairs.  If a pair of blocks would get more than ``most`` entries, its rows
+    are cut into parts whose sums are added.  The sample is DIMSUM's: a column keeps about γ of its entries.
+    """
+    norms = entries.groupBy("col").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"), F.count(F.lit(1)).alias("n"))
+    columns, total = norms.agg(F.count(F.lit(1)), F.sum("n")).first()
+    root = math.sqrt(dimsum_gamma(max(columns, 2), threshold))
+    blocks = max(1, math.ceil(columns / block))
+    parts = max(1, math.ceil(2 * (total or 0) / blocks / most))
+    keep = keyed_uniform(F.concat_ws(":", F.col("row").cast("string"), "col"), seed) < root / F.col("norm")
+    scaled = F.when((F.col("norm") <= root) | keep, F.col("value") / F.least("norm", F.lit(root))).otherwise(0.0)
+    own = F.pmod(F.xxhash64("col"), F.lit(blocks)).cast("int")
+    held = entries.join(norms, "col").select("row", "col", (F.col("value") / F.col("norm")).alias("value"), scaled.alias("scaled"), own.alias("block"))
+    dealt = held.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).withColumn("part", F.pmod(F.xxhash64("row"), F.lit(parts)))
+    dealt = dealt.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")).drop("other")
+    sums = dealt.groupBy("low", "high", "part").applyInPandas(_block_similarity, "col_a string, col_b string, shared bigint, exact double, approx double")
+    if parts > 1:
+        sums = sums.groupBy("col_a", "col_b").agg(*[F.sum(c).alias(c) for c in ("shared", "exact", "approx")])
+    return sums.withColumn("approx", F.when(F.col("approx") != 0, F.col("approx")))
+
+
 def similarity_error(exact: DataFrame, approx: DataFrame) -> DataFrame:
     """``pairs, mae`` over the exact pairs; a missing estimate counts as 0."""
     j = exact.join(approx, ["i", "j"], "left")

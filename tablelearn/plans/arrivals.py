@@ -6,6 +6,8 @@ four fifths of the records, chosen by a hash of the record id.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -16,6 +18,8 @@ from pyspark.sql import functions as F
 from tablelearn.functions.keyed import keyed_uniform
 from tablelearn.operators import curves
 from tablelearn.operators.features import encode_slots, learn_slots
+from tablelearn.operators.regress import ridge_on_slots
+from tablelearn.operators.running import thinned_series
 from tablelearn.operators.upsert import latest_by_key
 from tablelearn.session import scratch_path
 from tablelearn.tables import read_table
@@ -23,6 +27,7 @@ from tablelearn.tables import read_table
 SPLIT_SEED = "42"
 TRAIN_SHARE = 0.8
 CATEGORIES = ["carrier", "origin_code", "dest_code", "tail_num"]
+L2 = 0.01
 MODEL_CATEGORIES = ["carrier", "origin_code", "dest_code"]
 MODEL_NUMBERS = ["day_of_week", "sched_dep_time", "dist", "dep_delay_mins"]
 
@@ -43,6 +48,48 @@ def flight_category_slots(spark: SparkSession, base: str, out: str | None = None
     return encode_slots(records, "record_id", CATEGORIES, spark.read.parquet(f"{out}/dictionary"))
 
 
+def flight_delay_factors_job(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Minutes that each carrier, airport and aircraft adds to a flight's arrival delay, the others being equal.
+
+    Ridge regression on the learned category slots of the training records.  Writes the dictionary, the factors and the
+    predicted delay of every test record under ``out``.  The intercept has slot -1.
+    """
+    out = out or scratch_path(spark, "delay-factors")
+    latest = _latest(spark, base, [*CATEGORIES, "arrival_delay"])
+    trimmed = [F.regexp_replace(c, r"^[ \t\r\n]+|[ \t\r\n]+$", "").alias(c) for c in CATEGORIES]
+    latest.select("record_id", "in_train", F.col("arrival_delay").cast("double").alias("label"), *trimmed).write.parquet(f"{out}/records")
+    records = spark.read.parquet(f"{out}/records")
+    learn_slots(records.where("in_train"), CATEGORIES, f"{out}/ranges").write.parquet(f"{out}/dictionary")
+    dictionary = spark.read.parquet(f"{out}/dictionary")
+    slots = encode_slots(records, "record_id", CATEGORIES, dictionary)
+    slots.join(records.select("record_id", "in_train", "label"), "record_id").write.parquet(f"{out}/examples")
+    examples = spark.read.parquet(f"{out}/examples")
+
+    known = examples.where("in_train and label is not null").select("slots", "label").persist()
+    intercept, weights, flights = ridge_on_slots(known, dictionary.count(), L2)
+    rows = pd.DataFrame({"slot": np.arange(-1, len(weights)), "flights": [known.count(), *flights], "weight": [intercept, *weights]})
+    known.unpersist()
+    factors = spark.createDataFrame(rows).select(F.col("slot").cast("int"), F.col("flights").cast("bigint"), "weight")
+    factors.join(dictionary, "slot", "left").select("slot", F.col("column").alias("category"), "value", "flights", "weight").write.parquet(f"{out}/factors")
+
+    test = examples.where("not in_train").select("record_id", "label", F.explode(F.concat("slots", F.array(F.lit(-1)))).alias("slot"))
+    predicted = test.join(factors, "slot").groupBy("record_id").agg(F.first("label").alias("arrival_delay"), F.sum("weight").alias("predicted_delay"))
+    predicted.write.parquet(f"{out}/predictions")
+    return spark.read.parquet(f"{out}/factors")
+
+
+def flight_delay_chart(spark: SparkSession, base: str) -> DataFrame:
+    """The feed's arrival delays in order of their reports, thinned to at most 2,000 points that keep every peak."""
+    feed = read_table(spark, base, "flight_records").select("record_id", "report_ts", "arrival_delay")
+    reports = feed.dropDuplicates(["record_id", "report_ts"]).where("arrival_delay is not null")
+    return thinned_series(reports, ["report_ts", "record_id"], "arrival_delay", 500)
+
+
+def flight_late_score_curve(spark: SparkSession, base: str) -> DataFrame:
+    """Precision, recall and false positive rate of the late-arrival model over all test flights, in at most 1,000 points."""
+    return curves.binned_curve(flight_late_arrival_job(spark, base), "probability", "label", 1000)
+
+
 def flight_late_arrival_job(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Probability that each held-out flight arrives late, from what is known when it departs.
 
@@ -86,3 +133,12 @@ dictionary AS (
   FROM (SELECT DISTINCT c, value FROM long WHERE in_train AND value IS NOT NULL))
 SELECT record_id, coalesce(list(slot ORDER BY slot) FILTER (WHERE slot IS NOT NULL), []) AS slots
 FROM long LEFT JOIN dictionary USING (c, value) GROUP BY record_id"""
+
+FLIGHT_DELAY_CHART_SQL = """
+WITH s AS (SELECT DISTINCT record_id, report_ts, arrival_delay FROM flight_records WHERE arrival_delay IS NOT NULL),
+o AS (SELECT *, row_number() OVER (ORDER BY report_ts, record_id) - 1 AS ordinal, count(*) OVER () AS n FROM s),
+b AS (SELECT *, CAST(ordinal * 500 // n AS INT) AS bucket FROM o),
+r AS (SELECT *, row_number() OVER (PARTITION BY bucket ORDER BY ordinal) AS a, row_number() OVER (PARTITION BY bucket ORDER BY ordinal DESC) AS z,
+             row_number() OVER (PARTITION BY bucket ORDER BY arrival_delay, ordinal) AS low,
+             row_number() OVER (PARTITION BY bucket ORDER BY arrival_delay DESC, ordinal) AS high FROM b)
+SELECT ordinal, bucket, record_id, report_ts, arrival_delay FROM r WHERE 1 IN (a, z, low, high)"""

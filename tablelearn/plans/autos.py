@@ -35,37 +35,37 @@ def _train_test(spark: SparkSession, base: str) -> DataFrame:
     return cars.select(
         "car_id",
         F.col("mpg").cast("double").alias("label"),
+        *FEATURES,
         array_to_vector(F.array(*[F.col(c).cast("double") for c in FEATURES])).alias("features"),
         keyed_part("car_id", SPLIT_SEED, [0.8, 0.1, 0.1], ["train", "validation", "test"]).alias("part"),
         F.floor(keyed_uniform("car_id", FOLD_SEED) * FOLDS).cast("int").alias("fold"),
     )
 
 
-def _cross_validate(spark: SparkSession, base: str):
-    data = _train_test(spark, base).persist()
-    train = data.where(F.col("part") == "train")
-    model, rows = regress.cross_validate_poly(train, "fold", folds=FOLDS)
+def _cross_validate(spark: SparkSession, train: DataFrame) -> tuple[DataFrame, tuple]:
+    """The score table and the best setting."""
+    rows = regress.cross_validate_poly(train, "fold", FEATURES)
     best = min(range(len(rows)), key=lambda k: (rows[k][4], k))
     table = spark.createDataFrame(
         [r + (k == best,) for k, r in enumerate(rows)],
         "degree int, reg double, mix double, intercept boolean, rmse double, best boolean",
     )
-    return data, model, table
+    return table, rows[best][:4]
 
 
 def auto_poly_cross_validation(spark: SparkSession, base: str) -> DataFrame:
     """Mean 5-fold RMSE of each of the 24 settings, the lowest marked best."""
-    data, _, table = _cross_validate(spark, base)
-    data.unpersist()
-    return table
+    return _cross_validate(spark, _train_test(spark, base).where("part = 'train'"))[0]
 
 
 def fuel_economy_cv_job(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Cross-validate, refit the best setting on all training cars, predict test cars; writes scores and test RMSE."""
     out = out or scratch_path(spark, "fuel-economy")
-    data, model, table = _cross_validate(spark, base)
+    data = _train_test(spark, base).persist()
+    train = data.where("part = 'train'")
+    table, best = _cross_validate(spark, train)
     table.write.parquet(f"{out}/cross_validation")
-    test = model.bestModel.transform(data.where(F.col("part") == "test"))
+    test = regress.fit_poly(train, *best).transform(data.where("part = 'test'"))
     test.select("car_id", F.col("label").alias("mpg"), "prediction").write.parquet(f"{out}/predictions")
     written = spark.read.parquet(f"{out}/predictions")
     regress.regression_metrics(written, "prediction", "mpg").select("n", "rmse").write.parquet(f"{out}/test_rmse")

@@ -6,6 +6,7 @@ import tempfile
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tablelearn.operators import classify, curves, genetic, regress, similarity
@@ -47,18 +48,20 @@ def test_reloaded_models_score_identically(spark, planted, algorithm):
     assert a.join(b, "example_id").where(F.col("a") != F.col("b")).count() == 0
 
 
-def test_cross_validation_marks_lowest(spark):
-    from pyspark.ml.functions import array_to_vector
-
+def test_cross_validation_agrees_with_separate_fits(spark):
     rng = np.random.default_rng(5)
-    X = rng.uniform(1, 3, size=(150, 2))
-    y = 2 + X[:, 0] ** 2 - X[:, 1] + 0.05 * rng.normal(size=150)
-    df = spark.createDataFrame([(i % 5, [float(a), float(b)], float(t)) for i, ((a, b), t) in enumerate(zip(X, y))], "fold int, f array<double>, label double")
-    df = df.select("fold", array_to_vector("f").alias("features"), "label")
-    model, rows = regress.cross_validate_poly(df, "fold", degrees=(1, 2), regs=(0.0,), mixes=(0.0,), intercepts=(True,), max_iter=50)
-    assert len(rows) == 2
-    scores = {r[0]: r[4] for r in rows}
-    assert scores[2] < scores[1]
+    x = rng.uniform(1, 3, size=(150, 2))
+    y = 2 + x[:, 0] ** 2 - x[:, 1] + 0.05 * rng.normal(size=150)
+    df = spark.createDataFrame([(i % 3, float(a), float(b), float(t)) for i, ((a, b), t) in enumerate(zip(x, y))], "fold int, a double, b double, label double")
+    rows = regress.cross_validate_poly(df, "fold", ["a", "b"], degrees=(1, 2), regs=(0.1,), mixes=(0.0, 0.5))
+    assert len(rows) == 8 and min(rows, key=lambda r: r[4])[0] == 2
+    data = df.withColumn("features", array_to_vector(F.array("a", "b")))
+    for degree, reg, mix, intercept, score in (row for row in rows if row[0] == 2):
+        errors = []
+        for fold in range(3):
+            model = regress.fit_poly(data.where(F.col("fold") != fold), degree, reg, mix, intercept)
+            errors.append(model.transform(data.where(F.col("fold") == fold)).agg(F.sqrt(F.avg((F.col("prediction") - F.col("label")) ** 2))).first()[0])
+        assert abs(np.mean(errors) - score) < 0.02 * score, (mix, intercept)  # a fit's penalty depends on its solver's idea of deviation
 
 
 def test_dimsum_is_exact_when_nothing_is_sampled(spark):
