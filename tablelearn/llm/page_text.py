@@ -3,7 +3,8 @@
 Markup is stripped into lines, one for each block-level element, and every line
 gets a length: 0 if it belongs to the page's furniture or is mostly links.
 Summed over a sliding window of lines, the lengths surge where the article
-begins and dive to nothing where it ends.  The text between is kept.  Lines in
+begins and dive to nothing where it ends.  Everything between that is not furniture is kept,
+whatever its length, and so is what shares an element with it.  Lines in
 article elements weigh double, so a short article still makes a surge; teasers use
 these elements too, so they never decide alone.
 """
@@ -26,7 +27,7 @@ ARTICLE_WEIGHT = 2
 #: Elements whose content is never text; one left open hides the rest of the page, as in a browser.
 UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|title|iframe|object|math)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>", re.I | re.S)
 TAG = re.compile(r"""<(/?)([a-zA-Z][\w:-]*+)((?:[^>"'<]++|"[^"<]*"|'[^'<]*'|["'])*+)>?""")
-MARKS = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+MARKS = re.compile(r"""\b(class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 SPACE = re.compile(r"\s+")
@@ -41,6 +42,11 @@ FURNITURE_WORDS = frozenset(
 )
 #: Those of them that name lists of comments or of other articles, where article elements are no sign of the page's own text.
 LISTING_WORDS = frozenset("comment comments disqus promo promoted recommended related replies reply sponsored".split())
+#: Words that go with those in an id.  An id with any other word is a name ("response-to-comments") and marks nothing.
+PLACE_WORDS = frozenset(
+    "area articles bar block bottom box container content form global header inner left links list main outer page panel posts primary right secondary "
+    "section site slot stories top unit widgets wrap wrapper".split()
+)
 #: Elements that start a new line.
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 head "
@@ -49,6 +55,8 @@ BLOCKS = frozenset(
 #: Elements that browsers close by themselves, so a missing end tag says nothing.
 LOOSE = frozenset("p li dt dd tr td th option h1 h2 h3 h4 h5 h6 tbody thead tfoot html body head".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+#: Elements that hold an article's parts side by side.
+HOLDERS = frozenset("article div main section".split())
 TRACKED = (BLOCKS | FURNITURE | frozenset("span a label ins".split())) - LOOSE - VOID
 
 
@@ -74,15 +82,25 @@ def hidden_marks(marks: list[tuple[int, bool]], articles: set[int], sizes: list[
     return hidden
 
 
-def page_lines(page: str) -> list[tuple[str, int, int, bool]]:
-    """Text of each line, its length (0 for furniture and links), the number of the innermost article element around it or 0, and whether it is furniture."""
-    lines: list[tuple[str, int, int, bool, int]] = []
+def marking_words(attributes: str, loose: bool) -> frozenset[str]:
+    """Words by which an element says that it is furniture.  Ids of headings and paragraphs are anchors and say nothing."""
+    found: set[str] = set()
+    for mark in MARKS.finditer(attributes):
+        words = {word.lower() for word in WORDS.findall(mark[2] or mark[3] or mark[4] or "")}
+        if mark[1].lower() != "id" or not loose and words <= FURNITURE_WORDS | PLACE_WORDS:
+            found |= words & FURNITURE_WORDS
+    return frozenset(found)
+
+
+def page_lines(page: str) -> list[tuple[str, int, int, bool, int]]:
+    """Text of each line, its length (0 for furniture and links), the number of the innermost article element around it or 0, whether it is furniture, and the number of the element that holds it."""
+    lines: list[tuple[str, int, int, bool, int, int]] = []
     parts: list[str] = []
-    open_: list[tuple[str, bool, int, bool, int]] = []  # name, and what held outside: in furniture, number of the article element, in a link, mark
+    open_: list[tuple[str, bool, int, bool, int, int]] = []  # name, and what held outside: in furniture, number of the article element, in a link, mark, holder
     marks = [(0, False)]  # elements marked by a word: the mark around each, and whether it is a listing; 0 is the page
     marked_articles: set[int] = set()
     furniture = link = loose = False
-    article = articles = linked = at = mark = line_mark = 0
+    article = articles = linked = at = mark = line_mark = holder = holders = 0
     page = UNSEEN.sub(" ", page)
 
     def end_line() -> None:
@@ -90,7 +108,7 @@ def page_lines(page: str) -> list[tuple[str, int, int, bool]]:
         text = SPACE.sub(" ", html.unescape("".join(parts))).strip()
         if text:
             hidden = furniture or loose
-            lines.append((text, 0 if hidden or 2 * linked > len(text) else len(text), article, hidden, line_mark or mark))
+            lines.append((text, 0 if hidden or 2 * linked > len(text) else len(text), article, hidden, line_mark or mark, holder))
         parts.clear()
         linked, loose, line_mark = 0, False, 0
 
@@ -111,18 +129,20 @@ def page_lines(page: str) -> list[tuple[str, int, int, bool]]:
             if at_name is not None:
                 if furniture != open_[at_name][1] or mark != open_[at_name][4]:
                     end_line()
-                _, furniture, article, link, mark = open_[at_name]
+                _, furniture, article, link, mark, holder = open_[at_name]
                 del open_[at_name:]
             continue
         if name in VOID:
             continue
         words, unseen = frozenset(), False
         if attributes:
-            words = FURNITURE_WORDS.intersection(w.lower() for m in MARKS.finditer(attributes) for w in WORDS.findall(m[1] or m[2] or m[3] or ""))
+            words = marking_words(attributes, name in LOOSE)
             unseen = HIDDEN.search(attributes) is not None
         if name in TRACKED:
             if not attributes.endswith("/"):
-                open_.append((name, furniture, article, link, mark))
+                open_.append((name, furniture, article, link, mark, holder))
+                if name in HOLDERS:
+                    holder = holders = holders + 1
                 if not furniture:
                     plain = name in FURNITURE and not (name == "header" and article)
                     if (words or unseen or plain) and name not in BLOCKS:
@@ -146,10 +166,10 @@ def page_lines(page: str) -> list[tuple[str, int, int, bool]]:
     parts.append(page[at:])
     end_line()
     sizes = [0] * len(marks)
-    for _, length, _, _, i in lines:
+    for _, length, _, _, i, _ in lines:
         sizes[i] += length
     away = hidden_marks(marks, marked_articles, sizes, sum(sizes))
-    return [(text, 0 if away[i] else length, number, hidden or away[i]) for text, length, number, hidden, i in lines]
+    return [(text, 0 if away[i] else length, number, hidden or away[i], own) for text, length, number, hidden, i, own in lines]
 
 
 def main_text(page: str | None) -> str:
@@ -158,12 +178,13 @@ def main_text(page: str | None) -> str:
     Character references are decoded.  A stretch begins with the first line that has
     a length and ends when the window's sum falls to 0; it is text if the sum passed 80
     characters on the way.  If none gets that far, the longest stretch is the text.
-    Lines of links, such as a linked title, stay if their article element holds text that
-    was chosen, or if the page has nothing else.  A null page, or one without text, gives
+    Lines that are not furniture stay whatever their length if they lie between such stretches, or if text that was chosen
+    lies in the same article element or beside them: a linked title, a list of links, a last short
+    paragraph after an advert.  Other lines of links go, unless the page has nothing else.  A null page, or one without text, gives
     an empty string.
     """
     lines = page_lines(page or "")
-    lengths = [length * ARTICLE_WEIGHT if article else length for _, length, article, _ in lines]
+    lengths = [length * ARTICLE_WEIGHT if article else length for _, length, article, *_ in lines]
     stretches: list[tuple[int, int, int, int]] = []  # total, highest window sum, first and last line
     start, total, peak = None, 0, 0
     for i, length in enumerate([*lengths, *[0] * WINDOW]):
@@ -178,11 +199,12 @@ def main_text(page: str | None) -> str:
             stretches.append((total, peak, start, i))
             start = None
     if not stretches:
-        return "\n".join(text for text, _, article, hidden in lines if article and not hidden)
+        return "\n".join(text for text, _, article, hidden, _ in lines if article and not hidden)
     kept = [s for s in stretches if s[1] >= SURGE] or [max(stretches, key=lambda s: (s[0], -s[2]))]
     chosen = {i for _, _, a, b in kept for i in range(a, min(b + 1, len(lines))) if lengths[i]}
-    articles = {lines[i][2] for i in chosen} - {0}
-    return "\n".join(text for i, (text, length, article, hidden) in enumerate(lines) if i in chosen or not (length or hidden) and article in articles)
+    articles, holders = {lines[i][2] for i in chosen} - {0}, {lines[i][4] for i in chosen}
+    inside = lambda i, length, article, holder: holder in holders or article in articles or length and min(chosen) < i < max(chosen)
+    return "\n".join(text for i, (text, length, article, hidden, holder) in enumerate(lines) if not hidden and inside(i, length, article, holder))
 
 
 def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

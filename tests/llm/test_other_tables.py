@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from datetime import datetime
 
 import numpy as np
@@ -31,11 +32,31 @@ PROSE = "A sentence that is long enough to look like the text of an article, and
     (f"<p class=share-text>{PROSE}", PROSE),
     ("<div class=ad>An advert longer than the text.</div><article><p>Short.</article>", "Short."),
     (f"<article><p>{PROSE}</article><div id=comments>" + f"<article class=comment-body><p>{PROSE}</article>" * 3 + "</div>", PROSE),
+    *((f"<{element}><h1><a href=/1>Title</a></h1><p>{PROSE}<div class=ad>{'<p>Buy.' * 4}</div><p>The end.</{element}>", f"Title\n{PROSE}\nThe end.") for element in ("article", "div", "section")),
+    (f"<div><p>{PROSE}<ul>{'<li><a href=/x>One</a>' * 3}</ul><p>Short.</div>", f"{PROSE}\nOne\nOne\nOne\nShort."),
+    (f"<article><p>{PROSE}<h2 id=related-work>Related work</h2><h2 id=search>Search</h2><section id=response-to-comments><p>{PROSE}</section></article>", f"{PROSE}\nRelated work\nSearch\n{PROSE}\n".strip()),
+    (f"<div><p>{PROSE}</div><div><p>Short.</div><div id=ad-slot><p>Buy.</div><div><p>{PROSE}</div><div id=related-posts><p>{PROSE}</div>", f"{PROSE}\nShort.\n{PROSE}"),
 ])
 def test_main_text(page, text):
     assert main_text(page) == text
 
 
+def test_pages_of_any_layout_give_their_whole_article():
+    """Pages without article elements, built so that the answer is known: every block of the article is there, in order."""
+    rng = random.Random(6)
+    for _ in range(200):
+        blocks, html = [], []
+        for i in range(rng.randrange(2, 12)):
+            text = " ".join(["word"] * rng.choice([1, 2, 30, 80])) + f" {i}."
+            blocks.append(text)
+            html.append(rng.choice(["<p>{}</p>", "<h2 id=share>{}</h2>", "<ul><li>{}</li></ul>", "<blockquote>{}</blockquote>", "<p><a href=/x>{}</a></p>"]).format(text))
+            html.append(rng.choice(["", "", "<div class='ad banner'><p>Buy.</p><p>Now.</p><p>Here.</p><p>Go.</p></div>"]))
+        blocks.append(PROSE)
+        html.append(f"<p>{PROSE}</p>")
+        menu = "<div class=menu>" + "<a href=/>Home</a>" * 5 + "</div><div><a href=/a>All</a></div>"
+        assert main_text(f"<body>{menu}<div class=page>{''.join(html)}</div><div id=footer><p>{PROSE}</p></div></body>") == "\n".join(blocks)
+
+
 def test_pages_are_answered_row_by_row(spark):
     rows = [(1, "u", "<p>é&nbsp; x", 5), (1, "u", "<p>é&nbsp; x", 5), (None, None, None, None)]
     got = extract_pages(spark.createDataFrame(rows, "page_id bigint, url string, html string, text int")).collect()
