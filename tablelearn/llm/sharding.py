@@ -63,6 +63,7 @@ def assign_shards(documents: DataFrame, shards: int, packets_per_shard: int = PA
         F.regexp_count(text, F.lit(WORD)).cast("bigint").alias("words"),
         F.xxhash64(text).alias("text_key"),
         F.spark_partition_id().alias("part"),
+        F.monotonically_increasing_id().alias("place"),
     ).write.parquet(measured)
     rows = spark.read.parquet(measured)
 
@@ -81,7 +82,7 @@ def assign_shards(documents: DataFrame, shards: int, packets_per_shard: int = PA
         firsts = np.concatenate([[0], np.cumsum([pieces[k] for k in names])[:-1]]) + packets
         plan = spark.createDataFrame([(k, int(pieces[k]), int(f)) for k, f in zip(names, firsts)], "text_key bigint, pieces int, first bigint")
         rows = rows.join(F.broadcast(plan), "text_key", "left")
-        spread = F.col("first") + F.pmod(F.xxhash64("doc_id", "part"), F.col("pieces"))
+        spread = F.col("first") + F.pmod(F.xxhash64("place"), F.col("pieces"))
         rows = rows.withColumn("packet", F.coalesce(spread, packet)).drop("pieces", "first")
     else:
         rows = rows.withColumn("packet", packet)
@@ -95,7 +96,7 @@ def assign_shards(documents: DataFrame, shards: int, packets_per_shard: int = PA
     counts = rows.groupBy("shard", "part").agg(F.count(F.lit(1)).alias("here"))
     before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("shard", "part", F.coalesce(F.sum("here").over(before), F.lit(0)).alias("offset"))
-    within = Window.partitionBy("shard", "part").orderBy("doc_id", "text_crc32", "size")
+    within = Window.partitionBy("shard", "part").orderBy("place")
     ranked = rows.withColumn("rank", F.row_number().over(within))
     return ranked.join(offsets, ["shard", "part"]).select("doc_id", "size", "text_crc32", "shard", (F.col("offset") + F.col("rank") - 1).cast("bigint").alias("slot"))
 

@@ -188,6 +188,26 @@ def test_a_huge_group_is_split_among_shards(spark):
     assert sizes.max() < 1.2 * sizes.min()
 
 
+def test_repeated_rows_are_spread_over_shards(spark):
+    rows = [(None, "the same text again")] * 600 + [(i, invented_text(i, 3)) for i in range(300)]
+    got = sharding.assign_shards(spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1), 6).toPandas()
+    sizes = got.groupby("shard")["size"].sum()
+    assert sizes.max() < 1.2 * sizes.min() and all(sorted(s) == list(range(len(s))) for _, s in got.groupby("shard")["slot"])
+
+
+def test_packets_go_where_the_dot_product_is_highest():
+    vectors = np.random.default_rng(8).integers(1, 50, (60, 3)).astype(float)
+    vectors[-1] = 2048 - vectors[:-1].sum(axis=0)  # a power of two in all, so that scores are exact and ties are real
+    scaled = vectors / 512
+    left, want = [[1.0] * 3 for _ in range(4)], {}
+    for i in sorted(range(60), key=lambda i: -max(scaled[i])):
+        fits = [s for s in range(4) if left[s][0] >= scaled[i][0]]
+        score = (lambda s: sum(a * b for a, b in zip(left[s], scaled[i]))) if fits else (lambda s: left[s][0])
+        want[i] = max(fits or range(4), key=score)
+        left[want[i]] = [a - b for a, b in zip(left[want[i]], scaled[i])]
+    assert sharding.pack_vectors(vectors, 4).tolist() == [want[i] for i in range(60)]
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     folder = os.environ.get("TOKENIZER_DIR")
