@@ -23,8 +23,10 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     model = language.train_languages(docs)
     if not model[0]:
         return docs  # without any label there is nothing to judge by
-    told = language.predict_languages(docs, model).where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= 0.5))
-    return told.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    others = F.struct(*[c for c in docs.columns if c != "text"])  # held apart, so no column clashes with the answer's
+    told = language.predict_languages(docs.select(others.alias("others"), "text"), model).where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= 0.5))
+    filled = {"text": F.col("text"), "lang": F.coalesce("others.lang", "lang_pred").alias("lang")}
+    return told.select(*[filled.get(c, F.col("others")[c].alias(c)) for c in docs.columns])
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,13 +45,14 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     The mix takes words in blocks, documents are taken whole: one of which the mix
     takes the share x comes floor(x) times, and once more with the chance of the rest.
     """
-    keyed = docs.withColumn("mix_key", text_key())
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "source", "text", text_key().alias("mix_key"))
     mix = mixing.mix_sources(keyed, carry=["mix_key"]).where("taken > 0")
     draw = keyed_uniform(F.concat_ws("/", "doc_id", "mix_key"), "mix")
-    copies = mix.select(F.col("doc_id").alias("mix_id"), "mix_key", F.floor(F.col("taken") / F.col("size") + draw).cast("int").alias("copies"))
-    copies = copies.where("copies > 0").dropDuplicates(["mix_id", "mix_key"])
-    match = [keyed["mix_key"] == copies["mix_key"], keyed["doc_id"].eqNullSafe(copies["mix_id"])]
-    return keyed.join(copies, match).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    copies = mix.select("doc_id", "mix_key", F.floor(F.col("taken") / F.col("size") + draw).cast("int").alias("copies"))
+    copies = copies.where("copies > 0").dropDuplicates(["doc_id", "mix_key"])
+    match = [keyed["mix_key"] == copies["mix_key"], keyed["doc_id"].eqNullSafe(copies["doc_id"])]
+    repeated = keyed.join(copies, match).select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return repeated.select("row.*")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
