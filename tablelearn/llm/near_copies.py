@@ -1,10 +1,11 @@
-"""Near duplicates: a Jaccard join on five-word shingles through banded MinHash.
-
-Two texts whose MinHash signatures agree in a whole band are candidates.  All bands
-have the same length, the longest with which a pair at the similarity threshold is
-found with the target probability: seven values with 30 bands, so texts that
-share only a passage rarely meet, and candidate groups stay close to real ones.  Candidates are gathered into connected groups, and
-inside a group every pair is verified on the exact shingle sets.  Equal texts are
+"""Near duplicates: a Jaccard join on five-word shingles through a MinHash LSH forest.
+
+A text has one path of ten MinHash values in each of 30 prefix tries.  A trie is
+kept as its sorted paths, in which texts that share a long prefix are neighbours.  Neighbours are
+candidates if they share enough levels: all ten at first, then fewer and fewer until the expected share of
+similar pairs that meet reaches the target.  How similar the texts of this corpus
+are decides how far that is.  Neighbours whose paths hardly agree otherwise met by chance and are dropped before candidates are gathered into
+connected groups.  Inside a group every pair is verified on the exact shingle sets.  Equal texts are
 one node from the start, and large groups are verified block by block, so neither
 hot keys nor lists of all pairs arise.
 """
@@ -16,19 +17,22 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.llm.arrow_text import flat_bytes, mix64, slices, sums_by_row
-from tablelearn.llm.components import components
 from tablelearn.llm.selection import text_key, with_possible
+from tablelearn.operators.components import components
 from tablelearn.session import scratch_path
 from tablelearn.tables import read_table
 
 SHINGLE_WORDS = 5
 TREES = 30
 FULL_DEPTH = 10
+#: Bits of a MinHash value kept in a path, so that ten fit one integer whose order is the trie's.
+LEVEL_BITS = 6
 TARGET_RECALL = 0.999
 BLOCK_WEIGHT = 1 << 20
 ROW_WEIGHT = 512
@@ -44,10 +48,15 @@ UNSPACED = ("CJK ", "HIRAGANA ", "KATAKANA ", "HALFWIDTH KATAKANA ", "BOPOMOFO "
 BETWEEN, PART, OWN, MARK = range(4)
 
 
-def prefix_depth(threshold: float, trees: int, full_depth: int, target: float) -> int:
-    """Longest prefix with which a pair of this similarity meets in some tree with the target probability."""
+def expected_recall(similarities: np.ndarray, weights: np.ndarray, depth: int, trees: int) -> float:
+    """Share of pairs with these similarities that agree in the first ``depth`` levels of some tree."""
+    return float(np.average(1 - (1 - similarities**depth) ** trees, weights=weights))
+
+
+def prefix_depth(similarities: np.ndarray, weights: np.ndarray, trees: int, full_depth: int, target: float) -> int:
+    """Levels that neighbours must share: shortened from the full depth until enough of these pairs meet."""
     depth = full_depth
-    while depth > 1 and 1 - (1 - threshold**depth) ** trees < target:
+    while depth > 1 and expected_recall(similarities, weights, depth, trees) < target:
         depth -= 1
     return depth
 
@@ -150,20 +159,66 @@ def _binary(prints: np.ndarray, valid: np.ndarray) -> pa.Array:
 
 
 def _sign(batches: Iterator[pa.RecordBatch], trees: int, depth: int, seed: int) -> Iterator[pa.RecordBatch]:
-    """A print of each text, and for each tree the hash of its signature's prefix."""
+    """A print of each text, and its path in each tree."""
     draws = np.random.default_rng(seed).integers(1 << 63, size=(trees, depth, 2), dtype=np.uint64)
     for batch in slices(batches):
         shingles, starts, prints = shingle_sets(batch.column("text"))
         filled = np.flatnonzero(np.diff(starts))
-        prefixes = np.zeros((len(filled), trees), np.uint64)
+        paths = np.zeros((len(filled), trees), np.uint64)
         for tree in range(trees if len(filled) else 0):
             for times, plus in draws[tree]:
                 least = np.minimum.reduceat(shingles * (times * np.uint64(2) + np.uint64(1)) + plus, starts[filled])
-                prefixes[:, tree] = mix64(prefixes[:, tree] + least)
+                paths[:, tree] = paths[:, tree] << np.uint64(LEVEL_BITS) | mix64(least) >> np.uint64(64 - LEVEL_BITS)
         valid = np.diff(starts) > 0
         lists = np.concatenate([[0], np.cumsum(np.where(valid, trees, 0))]).astype(np.int32)
-        signed = pa.ListArray.from_arrays(pa.array(lists), pa.array(prefixes.ravel().view(np.int64)))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), _binary(prints, valid), signed], names=["doc_id", "text_key", "print", "prefixes"])
+        signed = pa.ListArray.from_arrays(pa.array(lists), pa.array(paths.ravel().view(np.int64)))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), _binary(prints, valid), signed], names=["doc_id", "text_key", "print", "paths"])
+
+
+def shared_levels(a: np.ndarray, b: np.ndarray, full_depth: int) -> np.ndarray:
+    """How many levels, from the root down, two paths share."""
+    return sum((a ^ b) >> np.int64(LEVEL_BITS * (full_depth - level)) == 0 for level in range(1, full_depth + 1))
+
+
+def _neighbours(batches: Iterator[pa.RecordBatch], full_depth: int, least: int) -> Iterator[pa.RecordBatch]:
+    """Pairs of neighbours in the sorted tries that share at least so many levels."""
+    last = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch] if last is None else [last, batch]).combine_chunks()
+        tree, path = (table.column(name).to_numpy() for name in ("tree", "path"))
+        levels = np.where(tree[1:] == tree[:-1], shared_levels(path[1:], path[:-1], full_depth), 0)
+        close = np.flatnonzero(levels >= least)
+        prints = table.column("print").combine_chunks()
+        yield pa.RecordBatch.from_arrays([prints.take(pa.array(close)), prints.take(pa.array(close + 1)), pa.array(levels[close].astype(np.int32))], names=["a", "b", "levels"])
+        last = batch.slice(batch.num_rows - 1) if batch.num_rows else last
+
+
+def forest_pairs(distinct: DataFrame, threshold: float, trees: int, full_depth: int, target: float) -> DataFrame:
+    """Candidate pairs ``a``, ``b`` of texts, from their ``print`` and ``paths``.
+
+    Tries are sorted across tasks by range, so a branch that holds many texts is spread over several.
+    Where two ranges meet, a pair of neighbours is missed in that tree only.
+    """
+    least = prefix_depth(np.array([threshold]), np.ones(1), trees, full_depth, target)  # enough even if all pairs were barely similar
+    paths = distinct.select("print", F.posexplode("paths").alias("tree", "path"))
+    ordered = paths.repartitionByRange("tree", "path").sortWithinPartitions("tree", "path", "print")
+    met = ordered.mapInArrow(lambda batches: _neighbours(batches, full_depth, least), "a binary, b binary, levels int")
+    met = met.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.max("levels").alias("levels"))
+
+    @F.pandas_udf("double")
+    def agreement(a: pd.Series, b: pd.Series) -> pd.Series:
+        """Estimated similarity: the share of equal values, less what chance makes equal."""
+        differ = np.stack(a.to_numpy()) ^ np.stack(b.to_numpy())
+        mask = np.int64((1 << LEVEL_BITS) - 1)
+        equal = np.mean([((differ >> np.int64(LEVEL_BITS * level)) & mask) == 0 for level in range(full_depth)], axis=(0, 2))
+        return pd.Series((equal - 2.0**-LEVEL_BITS) / (1 - 2.0**-LEVEL_BITS))
+
+    side = lambda name: distinct.select(F.col("print").alias(name), F.col("paths").alias(f"paths_{name}"))
+    judged = met.join(side("a"), "a").join(side("b"), "b").select("a", "b", "levels", agreement("paths_a", "paths_b").alias("similarity")).checkpoint()
+    near = F.least(F.round("similarity", 2), F.lit(1.0)).alias("s")
+    seen = judged.where(F.col("similarity") >= threshold).groupBy(near).agg(F.count(F.lit(1)).alias("n")).toPandas()
+    depth = prefix_depth(seen["s"].to_numpy(), seen["n"].to_numpy(), trees, full_depth, target) if len(seen) else least
+    return judged.where((F.col("levels") >= max(depth, least)) & (F.col("similarity") >= threshold / 2)).select("a", "b")
 
 
 def _shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -264,23 +319,19 @@ def near_groups(
     class_id is null if it stands alone.  An empty table gives an empty result.
     """
     spark = documents.sparkSession
-    depth = prefix_depth(threshold, trees, full_depth, target_recall)
     texts = documents.select(F.col("doc_id").cast("bigint"), text_key().alias("text_key"), "text")
     signed = scratch_path(spark, "signatures")
-    texts.mapInArrow(lambda b: _sign(b, trees, depth, seed), "doc_id bigint, text_key bigint, print binary, prefixes array<bigint>").write.parquet(signed)
+    texts.mapInArrow(lambda b: _sign(b, trees, full_depth, seed), "doc_id bigint, text_key bigint, print binary, paths array<bigint>").write.parquet(signed)
     rows = spark.read.parquet(signed)
     nodes = scratch_path(spark, "distinct-texts")
     # the row that stands for its copies; one without doc_id only if all are
     row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
     rows.where("print is not null").groupBy("print").agg(
-        F.min("doc_id").alias("least_id"), F.count(F.lit(1)).alias("copies"), F.min(row).alias("first"), F.min("prefixes").alias("prefixes")
+        F.min("doc_id").alias("least_id"), F.count(F.lit(1)).alias("copies"), F.min(row).alias("first"), F.min("paths").alias("paths")
     ).write.parquet(nodes)
     distinct = spark.read.parquet(nodes)
 
-    meet = distinct.select("print", F.posexplode("prefixes").alias("tree", "prefix"))
-    heads = meet.groupBy("tree", "prefix").agg(F.min("print").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    stars = meet.join(heads, ["tree", "prefix"]).where("print != head").select(F.col("print").alias("a"), F.col("head").alias("b"))
-    candidates = components(stars).withColumnRenamed("node", "print").checkpoint()
+    candidates = components(forest_pairs(distinct, threshold, trees, full_depth, target_recall)).withColumnRenamed("node", "print").checkpoint()
 
     chosen = distinct.select("print", "copies", "first").join(candidates, "print").checkpoint()
     wanted = chosen.select("print", F.col("first.text_key").alias("text_key"), F.col("first.doc_id").alias("least"))

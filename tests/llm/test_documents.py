@@ -113,8 +113,34 @@ def test_large_near_groups_are_verified_in_blocks(spark):
 
 
 def test_prefixes_are_shortened_to_the_target():
-    depth = near_copies.prefix_depth(0.8, 20, 10, 0.999)
-    assert 1 - (1 - 0.8**depth) ** 20 >= 0.999 > 1 - (1 - 0.8 ** (depth + 1)) ** 20
+    one = np.ones(1)
+    depth = near_copies.prefix_depth(np.array([0.8]), one, 30, 10, 0.999)
+    assert near_copies.expected_recall(np.array([0.8]), one, depth, 30) >= 0.999 > near_copies.expected_recall(np.array([0.8]), one, depth + 1, 30)
+    assert near_copies.prefix_depth(np.array([0.8, 0.99]), np.array([1, 999]), 30, 10, 0.999) > depth
+
+
+def test_shared_levels_are_counted_from_the_root():
+    bits = near_copies.LEVEL_BITS
+    path = lambda *levels: sum(v << bits * (2 - i) for i, v in enumerate(levels))
+    a, b = (np.array(x) for x in ([path(1, 2, 3)] * 4, [path(1, 2, 3), path(1, 2, 4), path(1, 5, 3), path(9, 2, 3)]))
+    assert near_copies.shared_levels(a, b, 3).tolist() == [3, 2, 1, 0]
+
+
+def test_nearly_all_similar_pairs_are_found(spark):
+    """Made up for the test: 150 families of texts with similarities around the threshold."""
+    rng, rows = random.Random(12), []
+    for family in range(150):
+        words = invented_text(family + 1000, 150).split()
+        for _ in range(4):
+            own = words[:]
+            for place in rng.sample(range(150), rng.randrange(0, 5)):
+                own[place] = f"new{rng.randrange(10**6)}"
+            rows.append((len(rows), " ".join(own)))
+    rng.shuffle(rows)
+    _, links = plain_near_groups(rows)
+    got = {r.doc_id: r.links for r in near_copies.near_groups(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4)).collect()}
+    assert all(got[row[0]] <= n for row, n in zip(rows, links))
+    assert sum(got.values()) >= 0.99 * sum(links) > 300
 
 
 def test_kept_documents_are_whole_and_unique(odd_documents):
