@@ -31,6 +31,8 @@ from tablelearn.tables import read_table
 SHINGLE_WORDS = 5
 TREES = 30
 FULL_DEPTH = 10
+#: Text hashed at a time; a task needs about 100 times as much memory.
+HASHED_BYTES = 1 << 20
 #: Bits of a MinHash value kept in a path, so that ten fit one integer whose order is the trie's.
 LEVEL_BITS = 6
 TARGET_RECALL = 0.999
@@ -61,7 +63,7 @@ def prefix_depth(similarities: np.ndarray, weights: np.ndarray, trees: int, full
     return depth
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the radix and of its inverse, modulo 2**64."""
     inverse = pow(RADIX, -1, 1 << 64)
@@ -115,7 +117,7 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     without spaces, such as Chinese, Japanese or Thai, every letter is a word, with its marks.
     """
     data, starts = flat_bytes(texts)
-    size = 1 << max(22, int(len(data)).bit_length())
+    size = 1 << max(20, int(len(data)).bit_length())
     up, down = _powers(size)
     lower = LOWER[data]
     inside, split = mark_words(data)
@@ -161,7 +163,7 @@ def _binary(prints: np.ndarray, valid: np.ndarray) -> pa.Array:
 def _sign(batches: Iterator[pa.RecordBatch], trees: int, depth: int, seed: int) -> Iterator[pa.RecordBatch]:
     """A print of each text, and its path in each tree."""
     draws = np.random.default_rng(seed).integers(1 << 63, size=(trees, depth, 2), dtype=np.uint64)
-    for batch in slices(batches):
+    for batch in slices(batches, limit=HASHED_BYTES):
         shingles, starts, prints = shingle_sets(batch.column("text"))
         filled = np.flatnonzero(np.diff(starts))
         paths = np.zeros((len(filled), trees), np.uint64)
@@ -223,7 +225,7 @@ def forest_pairs(distinct: DataFrame, threshold: float, trees: int, full_depth:
 
 def _shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text's print and sorted set of shingles."""
-    for batch in slices(batches):
+    for batch in slices(batches, limit=HASHED_BYTES):
         shingles, starts, _ = shingle_sets(batch.column("text"))
         sets = [np.unique(shingles[a:b]).view(np.int64) for a, b in zip(starts[:-1], starts[1:])]
         offsets = np.concatenate([[0], np.cumsum([len(x) for x in sets])]).astype(np.int32)
