@@ -6,25 +6,32 @@ mutation and full replacement, with the parents and cut point of every
 child recorded.  The fitness of a mask is the F1 score of the rule "predict
 1 when any selected flag is set".
 
-Fitness comes from the table.  Each example's flags are packed into one
-64-bit integer, and examples are pre-aggregated to ``(bits, label, count)``
+Fitness comes from the table.  Each example's flags, however many, are packed
+into 64-bit words, and examples are pre-aggregated to ``(bits, pos, n)``
 (partial aggregation, so repeated patterns cost nothing further).  A
-generation is then one aggregation over that table with two conditional
-sums per individual; only the masks and their scores live on the driver.
+generation is then one pass over that table: tasks compare whole batches of
+patterns with all masks as bit matrices and send two sums per individual; only
+the masks and their scores live on the driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablelearn.session import checkpoint_root
+
+#: Flags in one word; the sign bit stays free.
+WORD_BITS = 63
+
 
 @dataclass
 class SearchResult:
@@ -32,52 +39,55 @@ class SearchResult:
     history: DataFrame      # per generation statistics (see search_history)
 
 
-def pack_flags(flags: Sequence[str]) -> F.Column:
-    """Bit ``k`` set when flag column ``flags[k]`` is non-zero (at most 63 flags)."""
-    if len(flags) > 63:
-        raise ValueError("at most 63 flags fit one 64-bit mask")
-    expr = F.lit(0).cast("bigint")
-    for k, c in enumerate(flags):
-        expr = expr + F.when(F.col(c) != 0, F.lit(1 << k)).otherwise(F.lit(0)).cast("bigint")
-    return expr
+def pack_flags(flags: Sequence[str | Column]) -> Column:
+    """All flags as an array of words: flag ``k`` is bit ``k % 63`` of word ``k // 63``, set when the flag is non-zero."""
+    words = []
+    for start in range(0, len(flags), WORD_BITS):
+        word = F.lit(0).cast("bigint")
+        for k, c in enumerate(flags[start : start + WORD_BITS]):
+            word = word + F.when((F.col(c) if isinstance(c, str) else c) != 0, F.lit(1 << k)).otherwise(F.lit(0)).cast("bigint")
+        words.append(word)
+    return F.array(*words)
 
 
-def pattern_counts(df: DataFrame, bits: F.Column, label: F.Column) -> DataFrame:
+def pattern_counts(df: DataFrame, bits: Column, label: Column) -> DataFrame:
+    """Examples per distinct set of flags and class: ``bits, pos, n``."""
     return df.groupBy(bits.alias("bits"), (label == 1).alias("pos")).agg(F.count(F.lit(1)).alias("n"))
 
 
-def _mask_int(mask: np.ndarray) -> int:
-    return int(sum(1 << k for k, b in enumerate(mask) if b))
+def _mask_words(masks: np.ndarray) -> np.ndarray:
+    """One row of words per mask, laid out as in ``pack_flags``."""
+    starts = range(0, masks.shape[1], WORD_BITS)
+    return np.column_stack([masks[:, s : s + WORD_BITS] @ (1 << np.arange(min(WORD_BITS, masks.shape[1] - s), dtype=np.int64)) for s in starts])
 
 
-def f1_scores(patterns: DataFrame, masks: Sequence[np.ndarray]) -> list[float]:
-    """F1 of the any-set rule for each mask; 0 when nothing is predicted or the mask is empty.
+def _hit_counts(words: np.ndarray):
+    """Per task, the examples that each mask hits: one sum for the positives, one for the others."""
 
-    One aggregation: every pattern row yields the vector of its count for
-    each mask it hits (positives then negatives), summed with ``Summarizer``.
-    The masks travel as one array literal.
-    """
-    lit = F.expr("array(" + ", ".join(f"{_mask_int(m)}L" for m in masks) + ")")
-    def hit(m):
-        return F.col("bits").bitwiseAND(m) != 0
-
-    tp = F.transform(lit, lambda m: F.when(F.col("pos") & hit(m), F.col("n")).otherwise(0).cast("double"))
-    fp = F.transform(lit, lambda m: F.when(~F.col("pos") & hit(m), F.col("n")).otherwise(0).cast("double"))
-    row = patterns.agg(
-        Summarizer.sum(array_to_vector(F.concat(tp, fp))).alias("s"),
-        F.sum(F.when(F.col("pos"), F.col("n")).otherwise(0)).alias("P"),
-    ).first()
-    P = row["P"] or 0
-    k = len(masks)
-    sums = row["s"].toArray() if row["s"] is not None else np.zeros(2 * k)
-    out = []
-    for i, m in enumerate(masks):
-        tp_i, fp_i = float(sums[i]), float(sums[k + i])
-        if not m.any() or tp_i + fp_i == 0 or P == 0:
-            out.append(0.0)
-        else:
-            out.append(2.0 * tp_i / (2.0 * tp_i + fp_i + (P - tp_i)))
-    return out
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((2, len(words)))
+        total = 0.0
+        for batch in batches:
+            bits = batch.column("bits").flatten().to_numpy().reshape(-1, words.shape[1])
+            pos = batch.column("pos").to_numpy(zero_copy_only=False).astype(bool)
+            n = batch.column("n").to_numpy().astype(float)
+            hit = np.zeros((len(bits), len(words)), bool)
+            for w in range(words.shape[1]):
+                hit |= (bits[:, w, None] & words[None, :, w]) != 0
+            sums += np.stack([np.where(pos, n, 0.0), np.where(pos, 0.0, n)]) @ hit
+            total += n[pos].sum()
+        yield pa.RecordBatch.from_arrays([pa.array([[*sums.ravel(), total]], pa.list_(pa.float64()))], names=["sums"])
+
+    return run
+
+
+def f1_scores(patterns: DataFrame, masks: Sequence[np.ndarray]) -> list[float]:
+    """F1 of the any-set rule for each mask; 0 when nothing is predicted or the mask is empty."""
+    parts = patterns.select("bits", F.coalesce("pos", F.lit(False)).alias("pos"), "n").mapInArrow(_hit_counts(_mask_words(np.array(masks))), "sums array<double>")
+    row = parts.agg(Summarizer.sum(array_to_vector("sums")).alias("s")).first()
+    sums = row["s"].toArray() if row["s"] is not None else np.zeros(2 * len(masks) + 1)
+    tp, fp, positives = sums[: len(masks)], sums[len(masks) : -1], sums[-1]
+    return [float(2 * t / (t + f + positives)) if t + f > 0 and positives > 0 else 0.0 for t, f in zip(tp, fp)]
 
 
 def _roulette(rng: np.random.Generator, fitness: np.ndarray) -> int:
@@ -95,18 +105,25 @@ def genetic_select(
     p_cross: float = 0.5,
     p_mut: float = 0.1,
     seed: int = 0,
+    density: float = 0.5,
+    pressure: float = 1.0,
 ) -> SearchResult:
-    """Runs the search over the pre-aggregated ``patterns`` table."""
+    """Runs the search over the pre-aggregated ``patterns`` table.
+
+    ``density`` is the share of bits set at first.  Parents are drawn in proportion to ``fitness ** pressure``:
+    among many flags most changes make a rule worse, and a pressure above 1 keeps the good ones from getting lost.
+    """
     spark = patterns.sparkSession
-    patterns = patterns.persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_root(spark)
+    patterns = patterns.checkpoint().persist(StorageLevel.MEMORY_AND_DISK)  # generations plan over stored rows, not over all flag expressions
     rng = np.random.default_rng(seed)
-    pop = rng.random((population, n_bits)) < 0.5
+    pop = rng.random((population, n_bits)) < density
     fit = np.array(f1_scores(patterns, list(pop)))
     rows = [(0, i, [int(k) for k in np.flatnonzero(pop[i])], float(fit[i]), None, None, None, 0) for i in range(population)]
     for gen in range(1, generations + 1):
         children, lineage = [], []
         while len(children) < population:
-            a, b = _roulette(rng, fit), _roulette(rng, fit)
+            a, b = _roulette(rng, fit**pressure), _roulette(rng, fit**pressure)
             ca, cb = pop[a].copy(), pop[b].copy()
             cut = None
             if rng.random() < p_cross and n_bits > 1:

@@ -125,3 +125,9 @@ def weights_table(spark, model: GDModel) -> DataFrame:
     """``slot, weight`` rows, the intercept as slot -1."""
     rows = [(j, float(w)) for j, w in enumerate(model.weights)] + [(-1, float(model.intercept))]
     return spark.createDataFrame(rows, "slot int, weight double")
+
+
+def read_weights(table: DataFrame) -> GDModel:
+    """The model that ``weights_table`` wrote; its step and penalty are not kept."""
+    held = {r["slot"]: r["weight"] for r in table.collect()}
+    return GDModel(float("nan"), float("nan"), np.array([held[j] for j in range(len(held) - 1)]), held[-1])

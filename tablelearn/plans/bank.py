@@ -10,11 +10,11 @@ call by its duration against subscription (``y = 'yes'``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.functions.keyed import keyed_part
-from tablelearn.operators import classify, curves
+from tablelearn.operators import classify, curves, genetic
 from tablelearn.operators.features import Layout, dense_features, distinct_examples, levels, one_hot_long
 from tablelearn.session import scratch_path
 from tablelearn.sources.delimited import Field, parse_lines
@@ -122,6 +122,36 @@ def duration_area_under_pr(spark: SparkSession, base: str) -> DataFrame:
     return curves.area_under_pr(duration_scores(spark, base))
 
 
+def call_flags(calls: DataFrame) -> dict[str, Column]:
+    """Yes-or-no properties of a call by name: every category level, and every number below or from each of its deciles."""
+    numbers = list(BANK_LAYOUT.numeric)
+    deciles = calls.agg(*[F.percentile_approx(c, [d / 10 for d in range(1, 10)]).alias(c) for c in numbers]).first()
+    flags = {f"{c} = {level}": F.col(c) == level for c, known in BANK_LAYOUT.categorical.items() for level in known}
+    for c in numbers:
+        for cut in sorted(set(deciles[c] or [])):
+            flags |= {f"{c} < {cut:g}": F.col(c) < cut, f"{c} >= {cut:g}": F.col(c) >= cut}
+    return flags
+
+
+def bank_rule_search(spark: SparkSession, base: str, seed: int = 0, generations: int = 40, out: str | None = None) -> DataFrame:
+    """The "any of these" rule that best tells who subscribes, searched over more than 100 properties of a call.
+
+    One row per generation: the mean and best F1 score in it, the best so far, and that rule in words.  All
+    individuals are written under ``out``.
+    """
+    out = out or scratch_path(spark, "bank-rules")
+    calls = _typed(spark, base)
+    flags = call_flags(calls)
+    bits = genetic.pack_flags([F.coalesce(flag, F.lit(False)).cast("int") for flag in flags.values()])
+    patterns = genetic.pattern_counts(calls, bits, F.when(F.col("y") == "yes", 1).otherwise(0))
+    found = genetic.genetic_select(patterns, len(flags), generations=generations, p_cross=0.9, p_mut=1 / len(flags), seed=seed, density=2 / len(flags), pressure=10)
+    found.populations.write.parquet(f"{out}/populations")
+    names = F.array(*[F.lit(name) for name in flags])
+    rule = F.transform("best_mask", lambda k: F.element_at(names, k + 1))
+    history = genetic.search_history(spark.read.parquet(f"{out}/populations"))
+    return history.select("generation", "mean_fitness", "max_fitness", "best_fitness", rule.alias("best_rule"))
+
+
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
 BANK_PARSE_CTES = r"""
 hdr AS (SELECT DISTINCT line FROM bank_lines WHERE line_no = 1),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tablelearn.functions.keyed import keyed_part
 from tablelearn.operators import curves, genetic
 from tablelearn.operators.features import Layout, dense_features, distinct_examples, levels, one_hot_long
-from tablelearn.operators.logistic_gd import fit_logistic_gd, linear_margin, weights_table
+from tablelearn.operators.logistic_gd import GDModel, fit_logistic_gd, linear_margin, weights_table
 from tablelearn.functions.scoring import logistic_score
 from tablelearn.session import scratch_path
 from tablelearn.sources.delimited import Field, parse_lines
@@ -117,7 +117,8 @@ def credit_logistic_gd(spark: SparkSession, base: str, step: float = 10.0, reg:
     return weights_table(spark, model)
 
 
-def _probability(model) -> F.Column:
+def model_probability(model: GDModel) -> Column:
+    """The chance of a rejection by the model, from the ``features`` column."""
     return logistic_score(linear_margin(F.col("features"), model.weights, model.intercept))
 
 
@@ -127,7 +128,7 @@ def _holdout(spark: SparkSession, base: str):
     models = fit_logistic_gd(train, CREDIT_LAYOUT.width, GRID, iterations=ITERATIONS)
     valid = ex.where(F.col("part") == "validation")
     losses = valid.agg(
-        *[F.avg(curves.log_loss_term(_probability(m), F.col("label"))).alias(f"l{i}") for i, m in enumerate(models)]
+        *[F.avg(curves.log_loss_term(model_probability(m), F.col("label"))).alias(f"l{i}") for i, m in enumerate(models)]
     ).first()
     scores = [losses[f"l{i}"] for i in range(len(models))]
     best = None
@@ -137,7 +138,7 @@ def _holdout(spark: SparkSession, base: str):
     test = ex.where(F.col("part") == "test")
     test_loss = None
     if best is not None:
-        test_loss = test.agg(F.avg(curves.log_loss_term(_probability(models[best]), F.col("label"))).alias("l")).first()["l"]
+        test_loss = test.agg(F.avg(curves.log_loss_term(model_probability(models[best]), F.col("label"))).alias("l")).first()["l"]
     rows = [
         (m.step, m.reg, scores[i], i == best, test_loss if i == best else None) for i, m in enumerate(models)
     ]
@@ -153,6 +154,13 @@ def credit_holdout_search(spark: SparkSession, base: str) -> DataFrame:
     return table
 
 
+def save_winning_model(spark: SparkSession, base: str, path: str) -> None:
+    """Writes the weights of the model with the least validation log loss to ``path``."""
+    ex, models, best, _ = _holdout(spark, base)
+    ex.unpersist()
+    weights_table(spark, models[best if best is not None else 0]).write.parquet(path)
+
+
 def credit_approval_job(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """End to end; writes quarantine, grid losses, test metrics and predictions under ``out``."""
     out = out or scratch_path(spark, "credit-approval")
@@ -163,7 +171,7 @@ def credit_approval_job(spark: SparkSession, base: str, out: str | None = None)
     table.write.parquet(f"{out}/grid")
     model = models[best if best is not None else 0]
     test = ex.where(F.col("part") == "test")
-    prob = _probability(model)
+    prob = model_probability(model)
     pred = test.select(
         "example_id", "label", prob.alias("probability"),
         F.when(prob > 0.5, F.lit(1.0)).otherwise(F.lit(0.0)).alias("prediction"),
@@ -185,7 +193,7 @@ def credit_score_curves(spark: SparkSession, base: str, out: str | None = None)
     """Every threshold of the winning credit model on training and test examples, side by side; areas are written under ``out``."""
     out = out or scratch_path(spark, "credit-curves")
     ex, models, best, _ = _holdout(spark, base)
-    probability = _probability(models[best if best is not None else 0])
+    probability = model_probability(models[best if best is not None else 0])
     ex.where(F.col("part") != "validation").select("part", "label", probability.alias("probability")).write.parquet(f"{out}/scores")
     ex.unpersist()
     tables, areas = [], []
@@ -210,10 +218,7 @@ def credit_genetic_feature_search(
     out = out or scratch_path(spark, "credit-genetic")
     slots = CREDIT_LAYOUT.category_slots
     ex = credit_examples(spark, base)
-    bits = F.lit(0).cast("bigint")
-    for k, slot in enumerate(slots):
-        bits = bits + F.when(F.col("features")[slot] != 0, F.lit(1 << k)).otherwise(F.lit(0)).cast("bigint")
-    patterns = genetic.pattern_counts(ex, bits, F.col("label"))
+    patterns = genetic.pattern_counts(ex, genetic.pack_flags([F.col("features")[s] for s in slots]), F.col("label"))
     result = genetic.genetic_select(patterns, len(slots), population=population, generations=generations, seed=seed)
     result.populations.write.parquet(f"{out}/populations")
     history = spark.read.parquet(f"{out}/populations")

@@ -126,6 +126,22 @@ def test_genetic_search_finds_planted_rule(spark):
     assert hist[1]["crossovers"] > 0 and hist[1]["mutations"] > 0
 
 
+def test_genetic_search_over_many_flags(spark):
+    rng = np.random.default_rng(3)
+    flags = rng.random((3000, 150)) < 0.05
+    label = flags[:, [5, 62, 63, 149]].any(axis=1)  # the planted rule reaches into all three words
+    df = spark.createDataFrame([(float(y), [int(x) for x in row]) for y, row in zip(label, flags)], "label double, flags array<int>")
+    patterns = genetic.pattern_counts(df, genetic.pack_flags([F.col("flags")[k] for k in range(150)]), F.col("label"))
+    masks = [rng.random(150) < 0.02 for _ in range(5)] + [np.zeros(150, bool)]
+    for mask, score in zip(masks, genetic.f1_scores(patterns, masks)):
+        hit = flags[:, mask].any(axis=1)
+        assert score == pytest.approx(2 * (hit & label).sum() / max(1, hit.sum() + label.sum()))
+    result = genetic.genetic_select(patterns, 150, population=100, generations=30, p_cross=0.9, p_mut=1 / 150, seed=1, density=0.02, pressure=10)
+    best = result.history.orderBy(F.desc("generation")).first()
+    assert best["best_fitness"] == 1.0 and best["best_mask"] == [5, 62, 63, 149]
+    assert genetic.f1_scores(patterns.where("n < 0"), masks) == [0.0] * 6
+
+
 def test_classify_and_evaluate(spark, planted):
     model, scored, metrics = classify.classify_and_evaluate(planted.drop("part"), "tree")
     assert metrics["test_rows"] == scored.count() > 0
