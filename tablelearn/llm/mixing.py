@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelearn.functions.keyed import keyed_uniform
+from tablelearn.session import scratch_path
 from tablelearn.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -92,6 +93,9 @@ def mix_sources(
     """
     spark = documents.sparkSession
     sized = documents.select("doc_id", *carry, "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"))
+    counted = scratch_path(spark, "word-counts")
+    sized.write.parquet(counted)  # every later step needs the sizes, none the texts
+    sized = spark.read.parquet(counted)
     by_source = sized.groupBy("source").agg(F.sum("size").alias("size")).collect()
     totals = sorted(((r["source"], r["size"]) for r in by_source), key=lambda r: (r[0] is None, r[0] or ""))
     sizes = [size for _, size in totals]

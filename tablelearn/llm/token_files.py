@@ -17,6 +17,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablelearn.session import scratch_path
+
 BLOCK_TOKENS = 1 << 20
 TASK_BLOCKS = 8
 
@@ -33,7 +35,10 @@ def _search(batches: Iterator[pd.DataFrame], separator: int, width: int, block_t
             with store.open_input_file(name) as file:
                 data = file.read_at(min(block_tokens, tokens - first) * width, first * width)
             ends = first + np.flatnonzero(np.frombuffer(data, f"<u{width}") == separator)
-            yield pd.DataFrame({"path": [path], "tokens": [tokens], "first": [first], "ends": [ends.astype(np.int64)]})
+            yield pd.DataFrame({
+                "path": [path], "tokens": [tokens], "first": [first], "ends": [ends.astype(np.int64)],
+                "found": [len(ends)], "latest": [ends[-1] if len(ends) else -1],
+            })
 
 
 def count_tokens(spark: SparkSession, folder: str, separator: int, width: int = 2, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
@@ -50,14 +55,18 @@ def count_tokens(spark: SparkSession, folder: str, separator: int, width: int =
     sized = files.select("path", whole.alias("tokens")).where("tokens > 0")
     blocks = sized.withColumn("first", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("tokens") - 1, F.lit(block_tokens).cast("bigint"))))
     tasks = max(1, -(-blocks.count() // TASK_BLOCKS))
-    schema = "path string, tokens bigint, first bigint, ends array<bigint>"
-    searched = blocks.repartition(tasks, "path", "first").mapInPandas(lambda b: _search(b, separator, width, block_tokens), schema)
+    schema = "path string, tokens bigint, first bigint, ends array<bigint>, found bigint, latest bigint"
+    separators = scratch_path(spark, "separators")
+    blocks.repartition(tasks, "path", "first").mapInPandas(lambda b: _search(b, separator, width, block_tokens), schema).write.parquet(separators)
+    searched = spark.read.parquet(separators)
 
+    # two numbers per block are enough to know what came before it, so positions never pass through the task of a whole file
     earlier = Window.partitionBy("path").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
-    scanned = searched.select(
-        "*", F.coalesce(F.sum(F.size("ends")).over(earlier), F.lit(0)).alias("documents"), F.coalesce(F.max(F.array_max("ends")).over(earlier), F.lit(-1)).alias("last")
+    before = searched.select(
+        "path", "first", F.coalesce(F.sum("found").over(earlier), F.lit(0)).alias("documents"), F.coalesce(F.max("latest").over(earlier), F.lit(-1)).alias("last")
     )
-    open_end = (F.col("first") + block_tokens >= F.col("tokens")) & (F.greatest("last", F.array_max("ends")) < F.col("tokens") - 1)
+    scanned = searched.join(before, ["path", "first"])
+    open_end = (F.col("first") + block_tokens >= F.col("tokens")) & (F.greatest("last", "latest") < F.col("tokens") - 1)
     closed = scanned.withColumn("ends", F.when(open_end, F.concat("ends", F.array("tokens"))).otherwise(F.col("ends")))
     starts = F.transform(F.concat(F.array("last"), F.col("ends")), lambda x: x + 1)
     spans = closed.select("path", "tokens", "documents", F.posexplode(F.arrays_zip(starts.alias("start"), F.col("ends").alias("end"))).alias("i", "span")).where("span.end is not null")
