@@ -61,3 +61,14 @@ def test_logistic_summary_laws(spark, sf001):
     if not any(value("coefficient")):
         share = bank.bank_examples(spark, sf001).where("part = 'train'").agg(F.avg("label")).first()[0]
         assert math.isclose(value("intercept")[0], math.log(share / (1 - share)), rel_tol=1e-4)
+
+
+def test_bank_rule_has_the_score_it_claims(spark, odd):
+    best = bank.bank_rule_search(spark, odd, generations=2).orderBy(F.desc("generation")).first()
+    calls = bank._typed(spark, odd)
+    flags = bank.call_flags(calls)
+    hit, bought = F.lit(False), F.col("y") == "yes"
+    for name in best["best_rule"]:
+        hit = hit | F.coalesce(flags[name], F.lit(False))
+    both, said, all_bought = calls.agg(F.count_if(hit & bought), F.count_if(hit), F.count_if(bought)).first()
+    assert len(flags) > 100 and math.isclose(best["best_fitness"], 2 * both / max(1, said + all_bought))
