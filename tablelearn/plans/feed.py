@@ -33,9 +33,9 @@ def flight_records_validate(spark: SparkSession, base: str, out: str | None = No
 def apply_batches(spark: SparkSession, feed: DataFrame, table: str, batch_col: F.Column) -> DataFrame:
     """Upserts ``feed`` into ``table`` one batch (value of ``batch_col``, which also names it) at a time, in order."""
     tagged = feed.withColumn("__batch", batch_col)
-    batches = sorted(r["__batch"] for r in tagged.select("__batch").distinct().collect())
-    for b in batches:
-        write_batch(table, str(b), tagged.where(F.col("__batch") == F.lit(b)).drop("__batch"), KEY, VERSION)
+    batches = sorted(tuple(r) for r in tagged.groupBy("__batch").agg(F.count(F.lit(1))).collect())
+    for b, rows in batches:
+        write_batch(table, str(b), tagged.where(F.col("__batch") == F.lit(b)).drop("__batch"), KEY, VERSION, rows)
     return read_current(spark, table, KEY, VERSION)
 
 

@@ -9,6 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from tablelearn.operators import upsert
 from tablelearn.operators.upsert import compact, latest_by_key, read_current, read_versions, write_batch
 from tablelearn.sources.flights import validate_feed
 from tablelearn.streaming import flight_feed
@@ -48,6 +49,16 @@ def test_batches_in_any_order_and_twice(spark):
         assert sorted(read_versions(spark, table + "-new").select(*df.columns).collect()) == want
 
 
+def test_rows_are_sorted_in_shares_that_do_not_grow(spark, monkeypatch):
+    monkeypatch.setattr(upsert, "SHARE", 100)
+    reports = spark.range(3000).selectExpr("id % 1500 AS record_id", "id AS version", "concat('r', id) AS note")
+    latest = latest_by_key(reports, "record_id", "version")
+    sizes = [r["count"] for r in latest.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1500 and max(sizes) <= 100
+    kept = latest_by_key(reports, "record_id", "version", having=F.col("version") < 10)
+    assert sorted(r.version for r in kept.collect()) == list(range(1500, 1510))
+
+
 def _assert_tables(spark, table, daily):
     got = read_current(spark, table, "record_id", "report_ts").select("record_id", "fl_date", "origin_code", "arrival_delay", "report_ts")
     assert sorted(got.collect()) == _want(spark)
