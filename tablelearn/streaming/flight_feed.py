@@ -42,10 +42,11 @@ def refresh_daily(spark: SparkSession, table: str, daily: str, batch: DataFrame,
     such a group are aggregated.  A group that lost its last record gets 0 flights.
     """
     versions = read_versions(spark, table).select(KEY, VERSION, *GROUP, "arrival_delay")
-    touched = versions.join(batch.select(KEY).distinct(), KEY, "left_semi").select(*GROUP).distinct().checkpoint()
+    touched = versions.join(batch.select(KEY), KEY, "left_semi").select(*GROUP).distinct().checkpoint()
     same = lambda left, right: [left[c].eqNullSafe(right[c]) for c in GROUP]
-    members = versions.join(touched, same(versions, touched), "left_semi").select(KEY).distinct()
-    fresh = daily_delay_stats(latest_by_key(versions.join(members, KEY, "left_semi"), KEY, VERSION))
+    hit = touched.withColumn("hit", F.lit(True))
+    marked = versions.join(hit, same(versions, hit), "left").select(*[versions[c] for c in versions.columns], "hit")
+    fresh = daily_delay_stats(latest_by_key(marked, KEY, VERSION, versions.columns, versions.count(), having=F.col("hit")))
     rows = touched.join(fresh, same(touched, fresh), "left").select(
         *[touched[c] for c in GROUP], F.coalesce("flights", F.lit(0)).alias("flights"), *[fresh[c] for c in STATISTICS[1:]]
     )
