@@ -20,11 +20,13 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.functions.keyed import keyed_uniform
+from tablelearn.operators.upsert import shares
 
 #: Rows of a table that one block product covers.
 ROW_TILE = 1024
@@ -89,33 +91,39 @@ def column_similarity_approx(
     return out.select(F.col("i").cast("int"), F.col("j").cast("int"), F.col("value").alias("approx"))
 
 
-def _block_similarity(entries: pd.DataFrame) -> pd.DataFrame:
+def _block_similarity(key: tuple[pa.Scalar, ...], packed: pa.Table) -> pa.Table:
     """Sums over the rows at hand for all pairs of columns of two blocks: shared rows, products and sampled products."""
-    low, high = entries["low"].iloc[0], entries["high"].iloc[0]
-    row = pd.factorize(entries["row"])[0]
+    low, high = key[0].as_py(), key[1].as_py()
+    lists = {c: packed[c].combine_chunks() for c in ("col", "value", "scaled")}
+    length = lists["col"].value_lengths().to_numpy()
+    row = np.repeat(packed["row"].combine_chunks().dictionary_encode().indices.to_numpy(), length)
+    block = np.repeat(packed["block"].to_numpy(), length)
+    found = lists["col"].flatten().dictionary_encode()
+    order = pc.array_sort_indices(found.dictionary)
+    names, col = found.dictionary.take(order), np.argsort(order.to_numpy())[found.indices.to_numpy()]
+    value, scaled = (lists[c].flatten().to_numpy() for c in ("value", "scaled"))
     sides = []
-    for block in (low, high):
-        own = (entries["block"] == block).to_numpy()
-        codes, names = pd.factorize(entries["col"].to_numpy()[own], sort=True)
-        sides.append((row[own], codes, names, [entries[c].to_numpy()[own] for c in ("value", "scaled")]))
+    for side in (low, high):
+        own = np.flatnonzero(block == side)
+        own = own[np.argsort(row[own], kind="stable")]
+        used, codes = np.unique(col[own], return_inverse=True)
+        sides.append((row[own], codes, used, (np.ones(len(own)), value[own], scaled[own])))
     shape = len(sides[0][2]), len(sides[1][2])
     shared, exact, approx = np.zeros(shape), np.zeros(shape), np.zeros(shape)
     for first in range(0, int(row.max()) + 1, ROW_TILE):
         tiles = []
-        for rows, codes, names, values in sides:
-            here = (rows >= first) & (rows < first + ROW_TILE)
-            matrices = np.zeros((3, len(names), ROW_TILE))
-            for matrix, value in zip(matrices, [1.0, *(v[here] for v in values)]):
-                matrix[codes[here], rows[here] - first] = value
+        for rows, codes, used, values in sides:
+            here = slice(*np.searchsorted(rows, (first, first + ROW_TILE)))
+            matrices = np.zeros((3, len(used), ROW_TILE))
+            for matrix, v in zip(matrices, values):
+                matrix[codes[here], rows[here] - first] = v[here]
             tiles.append(matrices)
         for total, a, b in zip((shared, exact, approx), *tiles):
             total += a @ b.T
-    names = [side[2] for side in sides]
     a, b = np.nonzero(np.triu(shared, 1) if low == high else shared)
-    first, second = names[0][a], names[1][b]
-    turned = first > second
-    return pd.DataFrame({
-        "col_a": np.where(turned, second, first), "col_b": np.where(turned, first, second),
+    one, other = sides[0][2][a], sides[1][2][b]
+    return pa.table({
+        "col_a": names.take(pa.array(np.minimum(one, other))), "col_b": names.take(pa.array(np.maximum(one, other))),
         "shared": shared[a, b].round().astype(np.int64), "exact": exact[a, b], "approx": approx[a, b],
     })
 
@@ -128,21 +136,29 @@ def entry_similarity(entries: DataFrame, threshold: float = 0.1, seed: str = "0"
     Columns are dealt into blocks of about ``block``, and each pair of blocks is one matrix product, so a
     row that nearly all columns have costs no list of pairs.  If a pair of blocks would get more than ``most`` entries, its rows
     are cut into parts whose sums are added.  The sample is DIMSUM's: a column keeps about γ of its entries.
+
+    The entries of a row in a block are packed into lists before they are repeated for every other block, and each
+    shuffle has as many partitions as its rows need, so the memory of a task does not grow with the table.
     """
     norms = entries.groupBy("col").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"), F.count(F.lit(1)).alias("n"))
     columns, total = norms.agg(F.count(F.lit(1)), F.sum("n")).first()
+    total = total or 0
     root = math.sqrt(dimsum_gamma(max(columns, 2), threshold))
     blocks = max(1, math.ceil(columns / block))
-    parts = max(1, math.ceil(2 * (total or 0) / blocks / most))
+    parts = max(1, math.ceil(2 * total / blocks / most))
     keep = keyed_uniform(F.concat_ws(":", F.col("row").cast("string"), "col"), seed) < root / F.col("norm")
     scaled = F.when((F.col("norm") <= root) | keep, F.col("value") / F.least("norm", F.lit(root))).otherwise(0.0)
     own = F.pmod(F.xxhash64("col"), F.lit(blocks)).cast("int")
-    held = entries.join(norms, "col").select("row", "col", (F.col("value") / F.col("norm")).alias("value"), scaled.alias("scaled"), own.alias("block"))
-    dealt = held.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).withColumn("part", F.pmod(F.xxhash64("row"), F.lit(parts)))
+    # The result lists pairs of columns, so the columns themselves are few enough to send to every task.
+    held = entries.join(F.broadcast(norms), "col").select("row", own.alias("block"), F.struct("col", (F.col("value") / F.col("norm")).alias("value"), scaled.alias("scaled")).alias("e"))
+    packed = held.repartition(shares(total), "row", "block").groupBy("row", "block").agg(F.collect_list("e").alias("e")).select("row", "block", "e.col", "e.value", "e.scaled")
+    dealt = packed.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).withColumn("part", F.pmod(F.xxhash64("row"), F.lit(parts)))
     dealt = dealt.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")).drop("other")
-    sums = dealt.groupBy("low", "high", "part").applyInPandas(_block_similarity, "col_a string, col_b string, shared bigint, exact double, approx double")
+    products = dealt.repartition(blocks * (blocks + 1) // 2 * parts, "low", "high", "part").groupBy("low", "high", "part")
+    sums = products.applyInArrow(_block_similarity, "col_a string, col_b string, shared bigint, exact double, approx double")
     if parts > 1:
-        sums = sums.groupBy("col_a", "col_b").agg(*[F.sum(c).alias(c) for c in ("shared", "exact", "approx")])
+        by_pair = sums.repartition(shares(columns * columns // 2 * parts), "col_a", "col_b").groupBy("col_a", "col_b")
+        sums = by_pair.agg(*[F.sum(c).alias(c) for c in ("shared", "exact", "approx")])
     return sums.withColumn("approx", F.when(F.col("approx") != 0, F.col("approx")))
 
 

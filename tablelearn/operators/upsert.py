@@ -24,7 +24,8 @@ STRAIGHT = 200
 MOST = 2_000_000
 
 
-def _shares(rows: int) -> int:
+def shares(rows: int) -> int:
+    """How many shares to deal ``rows`` out in, so that a task's memory does not grow with the table."""
     return max(1, min(STRAIGHT, math.ceil(rows / SHARE)), math.ceil(rows / MOST))
 
 
@@ -40,7 +41,7 @@ def latest_by_key(
     cols = list(cols or df.columns)
     order = F.struct(F.col(version).alias("v"), F.xxhash64(*[F.col(c) for c in cols]).alias("h"))
     picked = F.max_by(F.struct(*[F.col(c) for c in cols]), order)
-    dealt = df.repartition(_shares(df.count() if rows is None else rows), *keys).groupBy(*keys)
+    dealt = df.repartition(shares(df.count() if rows is None else rows), *keys).groupBy(*keys)
     if having is None:
         return dealt.agg(picked.alias("__r")).select("__r.*")
     return dealt.agg(picked.alias("__r"), F.bool_or(having).alias("__h")).where("__h").select("__r.*")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.operators.linalg import grouped_products
 from tablelearn.operators.similarity import entry_similarity
-from tablelearn.operators.upsert import latest_by_key
+from tablelearn.operators.upsert import latest_by_key, shares
 from tablelearn.session import scratch_path
 from tablelearn.tables import read_table
 
@@ -50,10 +50,11 @@ def aircraft_similarity_job(spark: SparkSession, base: str, out: str | None = No
     """Aircraft that fly the same routes: exact and sampled cosine similarity; the pairs and the sample's mean error are written under ``out``."""
     out = out or scratch_path(spark, "aircraft-similarity")
     tail = F.regexp_replace("tail_num", r"^[ \t\r\n]+|[ \t\r\n]+$", "")
-    usable = read_table(spark, base, "flight_records").dropna(subset=["origin_id", "dest_id", "dist", "arrival_delay"])
+    feed = read_table(spark, base, "flight_records")
+    usable = feed.dropna(subset=["origin_id", "dest_id", "dist", "arrival_delay"])
     route = F.concat_ws(">", "origin_id", "dest_id")
-    flown = usable.select(route.alias("row"), tail.alias("col"), F.lit(1.0).alias("value")).where("col != ''").distinct()
-    flown.write.parquet(f"{out}/routes")
+    flown = usable.select(route.alias("row"), tail.alias("col"), F.lit(1.0).alias("value")).where("col != ''")
+    flown.repartition(shares(feed.count()), "row", "col").distinct().write.parquet(f"{out}/routes")
     pairs = entry_similarity(spark.read.parquet(f"{out}/routes"), THRESHOLD)
     pairs.withColumnsRenamed({"col_a": "tail_a", "col_b": "tail_b"}).write.parquet(f"{out}/pairs")
     written = spark.read.parquet(f"{out}/pairs")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tablelearn.operators import curves, linalg, regress, running, similarity
 
@@ -41,6 +42,14 @@ def test_similarity_of_many_columns(spark):
         assert error < 1e-9 if threshold == 0.1 else 0 < error <= 2 / np.sqrt(similarity.dimsum_gamma(70, threshold))
 
 
+def test_similarity_gives_every_pair_of_blocks_a_task_of_its_own_share(spark):
+    # 64 columns in 8 blocks make 36 products, more than the session's 8 shuffle partitions
+    entries = spark.range(640).selectExpr("id % 10 AS row", "concat('c', id % 64) AS col", "1D AS value").distinct()
+    got = similarity.entry_similarity(entries, block=8)
+    sizes = [r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > 8 and sum(sizes) == got.count() and max(sizes) < sum(sizes) / 4
+
+
 def test_ridge_on_slots_matches_the_normal_equations(spark):
     rng = np.random.default_rng(3)
     slots = [sorted({int(rng.integers(0, 5)), int(5 + rng.integers(0, 20)), int(25 + min(rng.geometric(0.05), 70))}) for _ in range(500)]
